@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierlens.plans import kpis, rca
+from courierlens.plans import distribution, kpis, quality, rca, scoring
 from courierlens.sources.tables import read_city_dim, read_orders
 
 
@@ -153,3 +153,99 @@ def rca_segment_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_cube(spark: SparkSession, folder: str) -> DataFrame:
     return rca.segment_cube(read_orders(spark, folder))
+
+
+def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.enrich_orders(read_orders(spark, folder), read_city_dim(spark, folder))
+
+
+def filter_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.filter_segment(read_orders(spark, folder))
+
+
+def distinct_segment_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.distinct_segment_values(read_orders(spark, folder))
+
+
+def normalize_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.normalize_orders(read_orders(spark, folder))
+
+
+def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_orders(read_orders(spark, folder))
+
+
+def status_field_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.status_field_conflicts(read_orders(spark, folder))
+
+
+def dedupe_latest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dedupe_latest_orders(read_orders(spark, folder))
+
+
+def duplicate_order_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_order_keys(read_orders(spark, folder))
+
+
+def status_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.status_corrections(read_orders(spark, folder))
+
+
+def unmatched_cities(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unmatched_cities(read_orders(spark, folder), read_city_dim(spark, folder))
+
+
+def standardize_city_names(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.standardize_city_names(read_orders(spark, folder), read_city_dim(spark, folder))
+
+
+def arrival_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.arrival_lag_by_month(read_orders(spark, folder))
+
+
+def exact_delivery_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.exact_delivery_time_quantiles(read_orders(spark, folder))
+
+
+def approx_delivery_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.approx_delivery_time_quantiles(read_orders(spark, folder))
+
+
+def approx_distinct_partners_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.approx_distinct_partners_by_month(read_orders(spark, folder))
+
+
+def cancellation_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.cancellation_risk(read_orders(spark, folder))
+
+
+def reason_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.reason_propensity(read_orders(spark, folder))
+
+
+def expected_delivery_time(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.expected_delivery_time(read_orders(spark, folder))
+
+
+def risk_band_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.risk_band_calibration(read_orders(spark, folder))
+
+
+def expected_vs_actual_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.expected_vs_actual_delay(read_orders(spark, folder))
+
+
+def reason_mix_vs_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.reason_mix_vs_propensity(read_orders(spark, folder))
+
+
+def fit_cancellation_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.fit_cancellation_weights(read_orders(spark, folder))
+
+
+def fit_delivery_time_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.fit_delivery_time_weights(read_orders(spark, folder))
+
+
+def fit_cancellation_logit(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.fit_cancellation_logit(read_orders(spark, folder))
