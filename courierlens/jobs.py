@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierlens.plans import distribution, kpis, quality, rca, scoring
-from courierlens.sources.tables import read_city_dim, read_orders
+from courierlens.plans import bundle, distribution, ingest, kpis, quality, rca, scoring
+from courierlens.sources import paths, sinks
+from courierlens.sources.city_dim import load_city_dim as check_and_load_city_dim
+from courierlens.sources.tables import read_city_dim, read_csv_lines, read_orders
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,3 +251,54 @@ def fit_delivery_time_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_cancellation_logit(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.fit_cancellation_logit(read_orders(spark, folder))
+
+
+def load_city_dim(spark: SparkSession, folder: str) -> DataFrame:
+    return check_and_load_city_dim(read_city_dim(spark, folder))
+
+
+def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
+    return bundle.dashboard_series(read_orders(spark, folder), read_city_dim(spark, folder))
+
+
+def file_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.file_load_summary(read_csv_lines(spark, folder))
+
+
+def ingest_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every arrived file into a fresh store; return the committed good rows."""
+    run = paths.run_folder(spark, "ingest_order_files")
+    store, quarantine, ledger = f"{run}/orders", f"{run}/quarantine", f"{run}/ledger"
+    ingest.ingest_order_files(read_csv_lines(spark, folder), store, quarantine, ledger)
+    return ingest.read_ingested(spark, store, ledger).drop("ingest_batch")
+
+
+def upsert_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the arrived files into a new version of the order table; return that version."""
+    run = paths.run_folder(spark, "upsert_order_files")
+    ingest.upsert_order_files(
+        read_orders(spark, folder), read_csv_lines(spark, folder), f"{run}/orders", f"{run}/quarantine"
+    )
+    return ingest.read_current_version(spark, f"{run}/orders")
+
+
+def store_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{paths.run_folder(spark, 'store_orders_by_month')}/orders"
+    sinks.store_orders_by_month(read_orders(spark, folder), path)
+    return sinks.read_stored_orders(spark, path)
+
+
+def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{paths.run_folder(spark, 'export_orders_csv')}/extract"
+    sinks.export_orders_csv(read_orders(spark, folder), path)
+    return sinks.read_orders_csv(spark, path)
+
+
+def write_report_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    out = f"{paths.run_folder(spark, 'write_report_bundle')}/reports"
+    return bundle.write_report_bundle(read_orders(spark, folder), read_city_dim(spark, folder), out)
+
+
+def build_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
+    out = f"{paths.run_folder(spark, 'build_dashboard_tables')}/dashboard"
+    return bundle.build_dashboard_tables(read_orders(spark, folder), read_city_dim(spark, folder), out)
