@@ -30,8 +30,11 @@ def competition_rank(
 
     Rows with a NULL measure come after all others and share the next rank.
     Computed as 1 + the number of rows with a strictly greater measure, from
-    the distinct (partition, measure) values, then joined back.
+    the distinct (partition, measure) values, then joined back.  The groups
+    are checkpointed first (they are an aggregate, far smaller than the
+    rows), so both branches read them instead of recomputing them.
     """
+    groups = groups.checkpoint(eager=True)
     keys = list(partition_by)
     values = groups.groupBy(*keys, measure).agg(F.count(F.lit(1)).alias("_ties"))
     above = (
