@@ -1,60 +1,62 @@
 """Pass each order id through a stream once, keeping its first arrival.
 
-``applyInPandasWithState`` keeps one boolean per order id in the state
-store.  Within a micro-batch the rows of an id are scanned batch by batch
-for the least (loaded_at, source_file), so even an id with very many
-copies is handled in bounded memory; an id already emitted in an earlier
-micro-batch emits nothing.  The file sink and the state commit together,
-so a restart never emits an id twice.
+A streaming aggregate per order id keeps, in the state store, the least row
+by (loaded_at, source_file) together with the processing time of the
+micro-batch that first saw the id and of the latest one.  Streaming
+``current_timestamp()`` is the micro-batch's own time, constant within it
+and restored when a batch is replayed.  In update mode every id touched by a
+batch is emitted with its state, and ``foreachBatch`` keeps just the ids
+whose first and latest batch times agree: the ids new in this batch, each
+with its least row.  Everything runs as JVM aggregates with partial
+aggregation, so many copies of one id collapse inside each task.  Each batch
+writes its own ``batch=<id>`` folder, rewritten if the batch is replayed, so
+a restart never emits an id twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from courierlens.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from courierlens.streaming.common import start
 
 
-def _first_arrival(columns: list[str]):
-    """The per-id state function; self-contained so it ships to Python workers by value."""
-
-    def first_arrival(key, frames, state):
-        best = None
-        best_key = None
-        for frame in frames:
-            if state.exists or len(frame) == 0:
-                continue
-            if len(frame) > 1:
-                frame = frame.sort_values(["loaded_at", "source_file"], kind="mergesort").iloc[:1]
-            candidate = (frame["loaded_at"].iat[0], frame["source_file"].iat[0])
-            if best is None or candidate < best_key:
-                best, best_key = frame, candidate
-        if best is not None and not state.exists:
-            state.update((True,))
-            yield best[columns]
-
-    return first_arrival
-
-
-def first_arrivals(orders: DataFrame) -> DataFrame:
-    """The streaming plan: one output row per order id, on its first arrival."""
-    return orders.groupBy("order_id").applyInPandasWithState(
-        _first_arrival(list(ORDER_COLUMNS)),
-        ORDER_SCHEMA,
-        "emitted boolean",
-        "append",
-        GroupStateTimeout.NoTimeout,
+def first_arrival_state(orders: DataFrame) -> DataFrame:
+    """Streaming plan: per order id, its least row and first/latest micro-batch time."""
+    row = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
+    stamped = orders.select(
+        "order_id",
+        "loaded_at",
+        "source_file",
+        row.alias("_row"),
+        F.current_timestamp().alias("_seen"),
     )
+    return stamped.groupBy("order_id").agg(
+        F.min_by("_row", F.struct("loaded_at", "source_file")).alias("first"),
+        F.min("_seen").alias("first_batch_at"),
+        F.max("_seen").alias("last_batch_at"),
+    )
+
+
+def new_arrivals(state: DataFrame) -> DataFrame:
+    """Rows of an update-mode batch whose id was first seen in that batch."""
+    return state.where(F.col("first_batch_at") == F.col("last_batch_at")).select("first.*")
 
 
 def stream_dedup_orders(
     orders: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each order id's first arrival to the Parquet table at ``out_path``."""
-    writer = first_arrivals(orders).writeStream.outputMode("append").format("parquet").option(
-        "path", out_path
-    )
+    """Append each order id's first arrival under ``out_path`` (one folder per micro-batch)."""
+
+    def publish(state: DataFrame, batch_id: int) -> None:
+        new_arrivals(state).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    writer = first_arrival_state(orders).writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, available_now)
+
+
+def read_arrivals(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every first arrival emitted so far."""
+    return spark.read.schema(ORDER_SCHEMA).parquet(f"{out_path}/batch=*").select(*ORDER_COLUMNS)
