@@ -222,3 +222,46 @@ def build_dashboard_tables(orders: DataFrame, city_dim: DataFrame, out_dir: str)
     """Write each dashboard table as Parquet, replacing earlier versions; (table_name, rows) rows."""
     counts = write_tables(dashboard_tables(orders, city_dim), out_dir, "parquet")
     return orders.sparkSession.createDataFrame(counts, "table_name string, rows bigint")
+
+
+# The seven saved reports, as SQL over the same views, for counting their rows.
+_BUNDLE_SQL = {
+    "headline_kpis": kpis.HEADLINE_KPIS_SQL,
+    "monthly_trend": kpis.MONTHLY_TREND_SQL,
+    "city_performance": kpis.CITY_PERFORMANCE_SQL,
+    "rca_cancellations_by_segment": rca.RCA_CANCELLATIONS_BY_SEGMENT_SQL,
+    "cancellation_reasons": rca.CANCELLATION_REASONS_ROUNDED_SQL,
+    "delay_drivers": rca.DELAY_DRIVERS_ROUNDED_SQL,
+    "peak_hour_volume": kpis.PEAK_HOUR_VOLUME_SQL,
+}
+
+WRITE_REPORT_BUNDLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*)::BIGINT AS rows FROM ({sql})" for name, sql in _BUNDLE_SQL.items()
+)
+
+DASHBOARD_SERIES_SQL = f"""
+WITH m AS ({kpis.MONTHLY_TREND_SQL}),
+c AS ({kpis.CITY_PERFORMANCE_ALL_CITIES_SQL}),
+b AS ({rca.RCA_SEGMENT_BLOCKS_SQL}),
+r AS ({rca.CANCELLATION_REASONS_SQL}),
+s AS (
+  SELECT 1 AS o, 'orders_by_month' AS chart, row_number() OVER (ORDER BY month NULLS LAST) AS position,
+         month AS category, total_orders::DOUBLE AS value FROM m
+  UNION ALL SELECT 2, 'revenue_by_city', row_number() OVER (ORDER BY city NULLS LAST), city, revenue_inr::DOUBLE FROM c
+  UNION ALL SELECT 3, 'rate_by_traffic', position, segment_value, cancellation_rate_pct FROM b
+            WHERE dimension = 'road_traffic_density'
+  UNION ALL SELECT 4, 'cancellations_by_reason',
+            row_number() OVER (ORDER BY occurrences DESC, cancellation_reason NULLS LAST),
+            cancellation_reason, occurrences::DOUBLE FROM r)
+SELECT chart, position::INTEGER AS position, category, value FROM s ORDER BY o, position
+"""
+
+BUILD_DASHBOARD_TABLES_SQL = f"""
+SELECT 'kpi_cards' AS table_name, count(*)::BIGINT AS rows FROM ({kpis.KPI_CARDS_SQL})
+UNION ALL SELECT 'monthly_trend', count(*) FROM ({kpis.MONTHLY_TREND_SQL})
+UNION ALL SELECT 'city_performance_all_cities', count(*) FROM ({kpis.CITY_PERFORMANCE_ALL_CITIES_SQL})
+UNION ALL SELECT 'rca_segment_blocks', count(*) FROM ({rca.RCA_SEGMENT_BLOCKS_SQL})
+UNION ALL SELECT 'cancellation_reasons_rows', count(*) FROM ({rca.CANCELLATION_REASONS_ROWS_SQL})
+UNION ALL SELECT 'complete_delay_domain', count(*) FROM ({rca.COMPLETE_DELAY_DOMAIN_SQL}) WHERE delivered_orders > 0
+UNION ALL SELECT 'dashboard_series', count(*) FROM ({DASHBOARD_SERIES_SQL})
+"""

@@ -550,3 +550,10 @@ SELECT city, position::INTEGER AS position, delivery_person_id, delivered_orders
   GROUP BY city, delivery_person_id)
 WHERE position <= 3 ORDER BY city, position
 """
+
+
+KPI_CARDS_SQL = "WITH h AS (" + HEADLINE_KPIS_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT {pos}::INTEGER AS position, '{label}' AS label, {col}::DOUBLE AS value, "
+    f"{'NULL' if slot is None else slot}::INTEGER AS card_slot FROM h"
+    for pos, label, col, slot in KPI_CARD_ROWS
+) + "\nORDER BY position"

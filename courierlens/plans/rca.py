@@ -19,6 +19,7 @@ from courierlens.functions.measures import (
     rate_pct,
     rounded_mean,
 )
+from courierlens.operators.domains import complete_domain, domain_position, filter_status, min_support
 from courierlens.operators.windows import running_share
 from courierlens.plans import sql as S
 from courierlens.schema import CANCELLED, DELIVERED, FESTIVAL_VALUES, TRAFFIC_LEVELS
@@ -141,7 +142,7 @@ FESTIVAL_CITY_EFFECT_SQL = _per_day_sql("city, festival")
 
 def cancelled_reasons(orders: DataFrame) -> DataFrame:
     """Reason counts among cancelled rows, empty text read as NULL."""
-    cancelled = orders.where(F.col("order_status") == F.lit(CANCELLED))
+    cancelled = filter_status(orders, CANCELLED)
     return cancelled.groupBy(empty_to_null("cancellation_reason").alias("cancellation_reason")).agg(
         F.count(F.lit(1)).alias("occurrences")
     )
@@ -197,7 +198,7 @@ CANCELLATION_REASONS_ROUNDED_SQL = _reasons_sql(f"sum(pct10) OVER ({_IN_ORDER})"
 
 def reason_by_traffic(orders: DataFrame) -> DataFrame:
     """Reason mix within each traffic level: count and share of the level's cancellations."""
-    cancelled = orders.where(F.col("order_status") == F.lit(CANCELLED))
+    cancelled = filter_status(orders, CANCELLED)
     counts = cancelled.groupBy(
         "road_traffic_density",
         empty_to_null("cancellation_reason").alias("cancellation_reason"),
@@ -230,7 +231,7 @@ def traffic_weather_heatmap(orders: DataFrame, min_orders: int = 20, k: int = 15
     """The k worst traffic x weather cells by rounded rate among cells with enough orders."""
     cells = _rate_table(orders, ["road_traffic_density", "weather_conditions"], False)
     return (
-        cells.where(F.col("total_orders") >= min_orders)
+        min_support(cells, "total_orders", min_orders)
         .orderBy(
             F.col("cancellation_rate_pct").desc_nulls_last(),
             F.col("road_traffic_density").asc_nulls_last(),
@@ -252,7 +253,7 @@ LIMIT 15
 
 
 def delay_cells(orders: DataFrame, keys: list[str]) -> DataFrame:
-    delivered = orders.where(F.col("order_status") == F.lit(DELIVERED))
+    delivered = filter_status(orders, DELIVERED)
     return delivered.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.sum("delivery_time_min").alias("time_sum"),
@@ -340,12 +341,11 @@ def complete_delay_domain(orders: DataFrame, levels: list[str] = TRAFFIC_LEVELS)
     domain = stacks.select(
         F.posexplode(level_list).alias("_pos", "road_traffic_density"), "multiple_deliveries"
     )
-    cells = delay_cells(orders, DELAY_KEYS)
-    joined = domain.join(F.broadcast(cells), DELAY_KEYS, "left")
+    joined = complete_domain(domain, delay_cells(orders, DELAY_KEYS), DELAY_KEYS, ["delivered_orders"])
     return joined.select(
         "road_traffic_density",
         "multiple_deliveries",
-        F.coalesce(F.col("delivered_orders"), F.lit(0)).cast("bigint").alias("delivered_orders"),
+        F.col("delivered_orders").cast("bigint").alias("delivered_orders"),
         rounded_mean("time_sum", "time_count", 1).alias("avg_delivery_time_min"),
     ).orderBy(F.col("_pos"), F.col("multiple_deliveries"))
 
@@ -386,7 +386,7 @@ def segment_cells(orders: DataFrame, dims: list[str] = SEGMENT_DIMENSIONS) -> Da
 
 def finish_segments(cells: DataFrame, dims: list[str] = SEGMENT_DIMENSIONS) -> DataFrame:
     m = finish_order_measures()
-    block = F.array_position(F.array(*[F.lit(d) for d in dims]), F.col("dimension"))
+    block = domain_position("dimension", dims)
     return cells.select(
         "dimension",
         "segment_value",
@@ -437,13 +437,15 @@ def rca_segment_blocks(orders: DataFrame) -> DataFrame:
         "segment_value",
     )
     domain = fixed.unionByName(weather)
-    joined = domain.join(cells, ["dimension", "segment_value"], "left")
+    joined = complete_domain(
+        domain, cells, ["dimension", "segment_value"], ["total_orders", "cancelled_orders"]
+    )
     return joined.select(
         "dimension",
         "position",
         "segment_value",
-        F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-        F.coalesce(F.col("cancelled_orders"), F.lit(0)).cast("bigint").alias("cancelled_orders"),
+        F.col("total_orders").cast("bigint").alias("total_orders"),
+        F.col("cancelled_orders").cast("bigint").alias("cancelled_orders"),
         rate_pct("cancelled_orders", "total_orders").alias("cancellation_rate_pct"),
     ).orderBy(F.col("block"), F.col("position"))
 

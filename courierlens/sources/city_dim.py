@@ -39,3 +39,6 @@ def load_city_dim(city_dim: DataFrame) -> DataFrame:
     return city_dim.select(
         F.col("city").cast("string"), F.col("region").cast("string"), F.col("tier").cast("smallint")
     )
+
+
+LOAD_CITY_DIM_SQL = "SELECT city, region, tier::SMALLINT AS tier FROM city_dim"

@@ -105,3 +105,9 @@ def write_single_csv(df: DataFrame, path: str, order_by: list | None = None) ->
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+STORE_ORDERS_BY_MONTH_SQL = (
+    "SELECT " + ", ".join(ORDER_COLUMNS) + ", strftime(order_date, '%Y-%m') AS month FROM delivery_orders"
+)
+EXPORT_ORDERS_CSV_SQL = "SELECT " + ", ".join(EXTRACT_COLUMNS) + " FROM delivery_orders"
