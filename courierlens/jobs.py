@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierlens.plans import bundle, distribution, ingest, kpis, quality, rca, scoring
+from courierlens.plans import bundle, distribution, ingest, kpis, operations, quality, rca, scoring
 from courierlens.sources import paths, sinks
 from courierlens.sources.city_dim import load_city_dim as check_and_load_city_dim
 from courierlens.sources.tables import read_city_dim, read_csv_lines, read_orders
@@ -302,3 +302,15 @@ def write_report_bundle(spark: SparkSession, folder: str) -> DataFrame:
 def build_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{paths.run_folder(spark, 'build_dashboard_tables')}/dashboard"
     return bundle.build_dashboard_tables(read_orders(spark, folder), read_city_dim(spark, folder), out)
+
+
+def stuck_orders_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.stuck_orders_by_city(read_orders(spark, folder))
+
+
+def partner_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.partner_hourly_load(read_orders(spark, folder))
+
+
+def correction_impact_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.correction_impact_by_month(read_orders(spark, folder))
