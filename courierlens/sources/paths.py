@@ -49,3 +49,14 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def new_version_name() -> str:
     """A version folder name that sorts after every earlier one."""
     return "version=" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder recursively.
+
+    Callers pass only folders they wrote themselves earlier in the same run
+    (superseded state), never a path that came from an argument or the data.
+    """
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -6,6 +6,10 @@ orders for the first batch), adds the cells of the batch's good rows and
 writes the result as state ``n``; then the bundle is finished from it and
 overwritten.  A replayed batch recomputes the same state from the same
 predecessor, so a restart neither skips nor double-counts a file.
+
+Batch ``n`` starts only after batch ``n - 1`` has committed, so from then on
+no replay can need state ``n - 2``; the query removes it when it wrote that
+state itself, keeping two state folders at any time.
 """
 
 from __future__ import annotations
@@ -40,6 +44,7 @@ def refresh_reports(
     base = f"{state_dir}/base"
     if not paths.exists(spark, f"{base}/_SUCCESS"):
         report_cells(stored_orders).write.mode("overwrite").parquet(base)
+    written: set[int] = set()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         judged = judge_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -53,9 +58,14 @@ def refresh_reports(
             )
             target = _state_path(state_dir, batch_id)
             state.write.mode("overwrite").parquet(target)
+            written.add(batch_id)
         finally:
             judged.unpersist()
         write_tables(finish_bundle(spark.read.parquet(target), city_dim), out_dir, "csv")
+        superseded = batch_id - 2
+        if superseded in written:
+            paths.remove_own_folder(spark, _state_path(state_dir, superseded))
+            written.discard(superseded)
 
     return start(lines.writeStream.foreachBatch(process), checkpoint, available_now)
 
