@@ -27,9 +27,9 @@ def city_order_windows(orders: DataFrame, lateness: str = "2 days") -> DataFrame
     """Streaming plan: per (hour window, city) order and cancellation counts.
 
     The watermark trails the latest order time seen by ``lateness``; a window
-    is emitted once, when the watermark passes its end, and rows arriving
-    later than that for a closed window are not counted.  State holds only
-    open windows.
+    is emitted once, in the micro-batch whose watermark passes its end, and
+    rows reaching it in a later micro-batch are dropped as late, so no window
+    is emitted twice.  State holds only open windows.
     """
     timed = orders.select("city", "order_status", order_timestamp().alias("order_ts")).where(
         F.col("order_ts").isNotNull()
