@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courierlens.plans import bundle, distribution, ingest, kpis, operations, quality, rca, scoring
+from courierlens.schema import ORDER_COLUMNS
 from courierlens.sources import paths, sinks
 from courierlens.sources.city_dim import load_city_dim as check_and_load_city_dim
 from courierlens.sources.tables import read_city_dim, read_csv_lines, read_orders
@@ -274,8 +275,18 @@ def ingest_order_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_order_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the arrived files into a new version of the order table; return that version."""
+    """Start a month-partitioned table from the stored orders, merge the arrived files into
+    the months they touch, and return the table."""
     run = paths.run_folder(spark, "upsert_order_files")
+    table = f"{run}/orders"
+    ingest.create_monthly_table(read_orders(spark, folder), table)
+    ingest.upsert_touched_months(table, read_csv_lines(spark, folder), f"{run}/quarantine")
+    return sinks.read_stored_orders(spark, table).select(*ORDER_COLUMNS)
+
+
+def upsert_order_files_versioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the arrived files into a new, complete version of the order table; return it."""
+    run = paths.run_folder(spark, "upsert_order_files_versioned")
     ingest.upsert_order_files(
         read_orders(spark, folder), read_csv_lines(spark, folder), f"{run}/orders", f"{run}/quarantine"
     )

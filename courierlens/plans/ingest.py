@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courierlens.functions.columns import month_key
 from courierlens.operators.dedupe import pick_per_key
 from courierlens.operators.lookup import lookup_join
 from courierlens.schema import EXTRACT_FIELDS, ORDER_COLUMNS
 from courierlens.sources import paths
 from courierlens.sources.csv_lines import FIELD_COUNT, bad_lines, good_rows, judge_lines
+from courierlens.sources.sinks import read_stored_orders, write_month_partitions
 
 GOOD_SCHEMA = T.StructType(
     [T.StructField(n, t, True) for n, t in EXTRACT_FIELDS]
@@ -174,3 +176,60 @@ def read_current_version(spark: SparkSession, table_root: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no complete version under {table_root}")
     return spark.read.parquet(f"{table_root.rstrip('/')}/{versions[-1]}").select(*ORDER_COLUMNS)
+
+
+def create_monthly_table(stored: DataFrame, table_path: str) -> None:
+    """Start a month-partitioned order table holding one latest row per order id."""
+    latest = pick_per_key(
+        stored, "order_id", ["loaded_at", "source_file"], latest=True, columns=ORDER_COLUMNS
+    )
+    write_month_partitions(latest, table_path)
+
+
+def touched_months(table: DataFrame, arrived: DataFrame) -> list:
+    """Order months an upsert of ``arrived`` rewrites: where its ids live now, and its own months.
+
+    The stored side contributes only (order_id, month); the arrived ids are
+    broadcast behind a size check, else joined by shuffle.  The result has at
+    most one entry per calendar month, so it is collected.
+    """
+    ids = arrived.select("order_id").distinct()
+    living = lookup_join(table.select("order_id", "month"), ids, "order_id", "left_semi").select("month")
+    own = arrived.select(month_key().alias("month"))
+    return [r["month"] for r in living.union(own).distinct().collect()]
+
+
+def upsert_touched_months(table_path: str, lines: DataFrame, quarantine_path: str) -> list:
+    """Merge arrived good rows into the month-partitioned table, rewriting only touched months.
+
+    The table keeps one row per order id (see ``create_monthly_table``).
+    Every month that holds an arrived id, or that an arrived row belongs to,
+    is read, merged with the arrived rows (latest loaded_at, then source_file,
+    then line_no) and overwritten in place by dynamic partition overwrite;
+    other months are not read or written.  A version that moved to another
+    month leaves its old month, because that month is touched too.  Running
+    it again with the same files changes nothing.  Returns the rewritten months.
+    """
+    spark = lines.sparkSession
+    judged = judge_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad_lines(judged).write.mode("overwrite").parquet(quarantine_path)
+        arrived = good_rows(judged).select(*ORDER_COLUMNS, "line_no").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            table = read_stored_orders(spark, table_path)
+            months = touched_months(table, arrived)
+            if not months:
+                return []
+            named = [m for m in months if m is not None]
+            in_touched = F.col("month").isin(*named)
+            if None in months:
+                in_touched = in_touched | F.col("month").isNull()
+            current = table.where(in_touched).select(
+                *ORDER_COLUMNS, F.lit(None).cast("bigint").alias("line_no")
+            )
+            write_month_partitions(merge_latest(current, arrived), table_path, dynamic=True)
+            return months
+        finally:
+            arrived.unpersist()
+    finally:
+        judged.unpersist()

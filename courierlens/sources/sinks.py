@@ -21,13 +21,28 @@ def store_orders_by_month(orders: DataFrame, path: str, files_per_month: int | N
     statistics let reads by city skip files.  Rows without an order_date go
     to the default partition folder and read back with a NULL month.
     """
+    write_month_partitions(orders, path, files_per_month=files_per_month)
+
+
+def write_month_partitions(
+    orders: DataFrame, path: str, dynamic: bool = False, files_per_month: int | None = None
+) -> None:
+    """Write orders in the month layout of ``store_orders_by_month``.
+
+    With ``dynamic`` only the month folders present in ``orders`` are
+    replaced (dynamic partition overwrite) and every other month is kept;
+    otherwise the whole table is replaced.
+    """
     spark = orders.sparkSession
     parts = files_per_month or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = orders.select(*ORDER_COLUMNS, month_key().alias("month"))
     laid_out = keyed.repartitionByRange(parts, "month", "city", "order_date").sortWithinPartitions(
         "month", "city", "order_date"
     )
-    laid_out.write.mode("overwrite").partitionBy("month").parquet(path)
+    writer = laid_out.write.mode("overwrite").partitionBy("month")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def read_stored_orders(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courierlens.plans import ingest
 from courierlens.schema import EXTRACT_FIELDS, ORDER_COLUMNS
+from courierlens.sources import sinks
 from courierlens.sources.csv_lines import bad_lines, good_rows, judge_lines
 from courierlens.sources.tables import read_csv_lines, read_orders
 
@@ -144,3 +145,31 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, sf001, scratch):
     again = spark.read.parquet(second)
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
     assert ingest.read_current_version(spark, f"{scratch}/t").count() == merged.count()
+
+
+def test_upsert_of_touched_months_equals_full_merge(spark, odd, scratch):
+    stored = read_orders(spark, odd)
+    lines = read_csv_lines(spark, odd)
+    table = f"{scratch}/monthly"
+    ingest.create_monthly_table(stored, table)
+    # A copy in memory: the upsert replaces files this listing would point at.
+    listed = sinks.read_stored_orders(spark, table)
+    before = spark.createDataFrame(listed.collect(), listed.schema)
+    months_before = {r.month for r in before.select("month").distinct().collect()}
+    touched = ingest.upsert_touched_months(table, lines, f"{scratch}/q")
+    got = sinks.read_stored_orders(spark, table).select(*ORDER_COLUMNS)
+    full = ingest.merge_latest(stored, good_rows(judge_lines(lines)))
+    assert got.count() == got.select("order_id").distinct().count()
+    assert sorted(r.order_id for r in got.select("order_id").collect()) == sorted(
+        r.order_id for r in full.select("order_id").collect()
+    )
+    keys = ["order_id", "loaded_at", "source_file"]
+    assert got.select(*keys).exceptAll(full.select(*keys)).count() == 0
+    untouched = {m for m in months_before - set(touched) if m is not None}
+    kept = sinks.read_stored_orders(spark, table).where(F.col("month").isin(*untouched))
+    assert kept.exceptAll(before.where(F.col("month").isin(*untouched))).count() == 0
+    got = spark.createDataFrame(got.collect(), got.schema)
+    again = ingest.upsert_touched_months(table, lines, f"{scratch}/q2")
+    assert sorted(again, key=str) == sorted(touched, key=str)
+    rerun = sinks.read_stored_orders(spark, table).select(*ORDER_COLUMNS)
+    assert rerun.exceptAll(got).count() == 0 and got.exceptAll(rerun).count() == 0
