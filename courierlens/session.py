@@ -42,6 +42,11 @@ def build_session(
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
+    """Get or create a session with adaptive execution and the settings above.
+
+    ``extra`` settings win over the defaults; on a cluster, pass the shuffle
+    partitions from ``shuffle_partitions_for`` and leave ``master`` unset.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
