@@ -1,12 +1,14 @@
-"""Keep one row per key, chosen by an ordering, with one partial aggregate.
+"""Keep one row per key, chosen by an ordering.
 
-``max_by``/``min_by`` over a struct of all columns is combined map-side, so
-repeats of a hot key collapse inside each task before the shuffle.
+Planned as ``row_number() = 1`` over a window partitioned by the key, which
+Spark turns into a per-task group limit before the shuffle: every task sorts
+its rows by (key, ordering) and keeps only the best row of each key, so
+repeats of a hot key collapse to one row per task before they are sent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,11 +21,12 @@ def pick_per_key(
 ) -> DataFrame:
     """One row per ``key``: the one with the greatest (or least) ``order_by`` tuple.
 
-    Struct comparison sorts NULL lowest in every position.  Rows that tie on
-    the ordering are interchangeable for the caller; any one of them is kept.
+    NULL sorts lowest in every position.  Rows that tie on the ordering are
+    interchangeable for the caller; any one of them is kept.
     """
     cols = columns or df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
-    pick = F.max_by(row, ordering) if latest else F.min_by(row, ordering)
-    return df.groupBy(key).agg(pick.alias("_row")).select("_row.*")
+    terms = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    order = [t.desc_nulls_last() if latest else t.asc_nulls_first() for t in terms]
+    w = Window.partitionBy(key).orderBy(*order)
+    picked = df.select(*cols, F.row_number().over(w).alias("_pick"))
+    return picked.where(F.col("_pick") == 1).drop("_pick")
