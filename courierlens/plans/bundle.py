@@ -24,8 +24,12 @@ SEGMENTS = rca.SEGMENT_DIMENSIONS
 CELL_KEYS = ["grouping", "k1", "k2"]
 
 
-def report_cells(orders: DataFrame) -> DataFrame:
-    """Additive measures per (grouping, k1, k2) for every saved report's grouping."""
+def report_cells(orders: DataFrame, with_stacks: bool = False) -> DataFrame:
+    """Additive measures per (grouping, k1, k2) for every saved report's grouping.
+
+    ``with_stacks`` adds the multiple_deliveries values over all orders, which
+    the dashboard's delay table uses as its domain.
+    """
     status = F.col("order_status")
     none = F.lit(None).cast("string")
 
@@ -44,6 +48,8 @@ def report_cells(orders: DataFrame) -> DataFrame:
             cell("delay", F.col("road_traffic_density"), F.col("multiple_deliveries").cast("string")),
         ),
     ]
+    if with_stacks:
+        cells.append(cell("stack", F.col("multiple_deliveries").cast("string")))
     expanded = orders.select(
         "order_status",
         "order_value_inr",
@@ -62,42 +68,52 @@ def _grouping(cells: DataFrame, name: str) -> DataFrame:
     return cells.where(F.col("grouping") == F.lit(name))
 
 
-def finish_bundle(cells: DataFrame, city_dim: DataFrame) -> dict[str, DataFrame]:
-    """The seven saved reports, with their saved column names, from report cells."""
-    measures = ADDITIVE_MEASURES
-    headline = kpis.finish_headline(
-        _grouping(cells, "headline").agg(*[F.sum(c).alias(c) for c in measures])
+def _headline(cells: DataFrame) -> DataFrame:
+    return kpis.finish_headline(
+        _grouping(cells, "headline").agg(*[F.sum(c).alias(c) for c in ADDITIVE_MEASURES])
     )
-    monthly = kpis.finish_monthly(
-        _grouping(cells, "month").select(F.col("k1").alias("month"), *measures)
-    ).drop("revenue_change_vs_prev_month")
-    city = kpis.finish_city_performance(
-        _grouping(cells, "city").select(F.col("k1").alias("city"), *measures), city_dim, "inner"
-    ).drop("tier")
-    segments = rca.finish_segments(
-        _grouping(cells, "segment").select(
-            F.col("k1").alias("dimension"), F.col("k2").alias("segment_value"), *measures
-        )
+
+
+def _months(cells: DataFrame) -> DataFrame:
+    return _grouping(cells, "month").select(F.col("k1").alias("month"), *ADDITIVE_MEASURES)
+
+
+def _cities(cells: DataFrame) -> DataFrame:
+    return _grouping(cells, "city").select(F.col("k1").alias("city"), *ADDITIVE_MEASURES)
+
+
+def _segments(cells: DataFrame) -> DataFrame:
+    return _grouping(cells, "segment").select(
+        F.col("k1").alias("dimension"), F.col("k2").alias("segment_value"), *ADDITIVE_MEASURES
     )
-    reasons = rca.finish_reasons(
-        _grouping(cells, "reason").select(
-            F.col("k1").alias("cancellation_reason"), F.col("total_orders").alias("occurrences")
-        ),
-        "rounded",
+
+
+def _reasons(cells: DataFrame) -> DataFrame:
+    return _grouping(cells, "reason").select(
+        F.col("k1").alias("cancellation_reason"), F.col("total_orders").alias("occurrences")
     )
-    delay = rca.finish_delay(
-        _grouping(cells, "delay").select(
-            F.col("k1").alias("road_traffic_density"),
-            F.col("k2").cast("smallint").alias("multiple_deliveries"),
-            "delivered_orders",
-            "time_sum",
-            "time_count",
-        ),
-        rca.DELAY_KEYS,
-        "rounded",
+
+
+def _delays(cells: DataFrame) -> DataFrame:
+    return _grouping(cells, "delay").select(
+        F.col("k1").alias("road_traffic_density"),
+        F.col("k2").cast("smallint").alias("multiple_deliveries"),
+        "delivered_orders",
+        "time_sum",
+        "time_count",
     )
+
+
+def finish_bundle(cells: DataFrame, city_dim: DataFrame) -> dict[str, DataFrame]:
+    """The seven saved reports, with their saved column names, from report cells."""
+    headline = _headline(cells)
+    monthly = kpis.finish_monthly(_months(cells)).drop("revenue_change_vs_prev_month")
+    city = kpis.finish_city_performance(_cities(cells), city_dim, "inner").drop("tier")
+    segments = rca.finish_segments(_segments(cells))
+    reasons = rca.finish_reasons(_reasons(cells), "rounded")
+    delay = rca.finish_delay(_delays(cells), rca.DELAY_KEYS, "rounded")
     hours = kpis.finish_peak_hour(
-        _grouping(cells, "hour").select(F.col("k1").cast("int").alias("order_hour"), *measures)
+        _grouping(cells, "hour").select(F.col("k1").cast("int").alias("order_hour"), *ADDITIVE_MEASURES)
     )
     return {
         "headline_kpis": headline,
@@ -155,9 +171,15 @@ def write_report_bundle(orders: DataFrame, city_dim: DataFrame, out_dir: str) ->
 # ---------------------------------------------------------------- dashboard
 
 
-def dashboard_series(orders: DataFrame, city_dim: DataFrame) -> DataFrame:
-    """The four plotted series as one long (chart, position, category, value) table."""
-    months = kpis.monthly_trend(orders).select(
+def finish_dashboard_series(
+    months: DataFrame, cities: DataFrame, blocks: DataFrame, reasons: DataFrame
+) -> DataFrame:
+    """The four plotted series as one long (chart, position, category, value) table.
+
+    Inputs are the finished monthly trend, city performance over all cities,
+    segment blocks and the reason Pareto.
+    """
+    months = months.select(
         F.lit("orders_by_month").alias("chart"),
         F.col("month").alias("category"),
         F.col("total_orders").cast("double").alias("value"),
@@ -165,7 +187,7 @@ def dashboard_series(orders: DataFrame, city_dim: DataFrame) -> DataFrame:
         F.col("month").alias("_o2"),
         F.lit(0).cast("bigint").alias("_o3"),
     )
-    cities = kpis.city_performance_all_cities(orders, city_dim).select(
+    cities = cities.select(
         F.lit("revenue_by_city").alias("chart"),
         F.col("city").alias("category"),
         F.col("revenue_inr").cast("double").alias("value"),
@@ -173,19 +195,15 @@ def dashboard_series(orders: DataFrame, city_dim: DataFrame) -> DataFrame:
         F.col("city").alias("_o2"),
         F.lit(0).cast("bigint").alias("_o3"),
     )
-    traffic = (
-        rca.rca_segment_blocks(orders)
-        .where(F.col("dimension") == "road_traffic_density")
-        .select(
-            F.lit("rate_by_traffic").alias("chart"),
-            F.col("segment_value").alias("category"),
-            F.col("cancellation_rate_pct").cast("double").alias("value"),
-            F.lit(0).alias("_o1"),
-            F.lit(None).cast("string").alias("_o2"),
-            F.col("position").cast("bigint").alias("_o3"),
-        )
+    traffic = blocks.where(F.col("dimension") == "road_traffic_density").select(
+        F.lit("rate_by_traffic").alias("chart"),
+        F.col("segment_value").alias("category"),
+        F.col("cancellation_rate_pct").cast("double").alias("value"),
+        F.lit(0).alias("_o1"),
+        F.lit(None).cast("string").alias("_o2"),
+        F.col("position").cast("bigint").alias("_o3"),
     )
-    reasons = rca.cancellation_reasons(orders, "peers").select(
+    reasons = reasons.select(
         F.lit("cancellations_by_reason").alias("chart"),
         F.col("cancellation_reason").alias("category"),
         F.col("occurrences").cast("double").alias("value"),
@@ -204,23 +222,57 @@ def dashboard_series(orders: DataFrame, city_dim: DataFrame) -> DataFrame:
     ).orderBy("_c", "position").drop("_c")
 
 
-def dashboard_tables(orders: DataFrame, city_dim: DataFrame) -> dict[str, DataFrame]:
-    """The data behind every dashboard sheet and chart, by table name."""
-    delay = rca.complete_delay_domain(orders).where(F.col("delivered_orders") > 0)
+def _block_segments(cells: DataFrame) -> DataFrame:
+    return _segments(cells).where(F.col("dimension").isin(*rca.BLOCK_DIMENSIONS))
+
+
+def _series_from_cells(cells: DataFrame, city_dim: DataFrame) -> DataFrame:
+    return finish_dashboard_series(
+        kpis.finish_monthly(_months(cells)),
+        kpis.finish_city_performance(_cities(cells), city_dim, "left"),
+        rca.finish_segment_blocks(_block_segments(cells)),
+        rca.finish_reasons(_reasons(cells), "peers"),
+    )
+
+
+def dashboard_series(orders: DataFrame, city_dim: DataFrame) -> DataFrame:
+    """The four plotted series as one long table, from one scan of the orders."""
+    return _series_from_cells(report_cells(orders), city_dim)
+
+
+def finish_dashboard_tables(cells: DataFrame, city_dim: DataFrame) -> dict[str, DataFrame]:
+    """The data behind every dashboard sheet and chart, from ``report_cells(..., with_stacks=True)``."""
+    stacks = _grouping(cells, "stack").where(F.col("k1").isNotNull()).select(
+        F.col("k1").cast("smallint").alias("multiple_deliveries")
+    )
+    delay = rca.finish_complete_delay_domain(_delays(cells), stacks)
     return {
-        "kpi_cards": kpis.kpi_cards(orders),
-        "monthly_trend": kpis.monthly_trend(orders),
-        "city_performance_all_cities": kpis.city_performance_all_cities(orders, city_dim),
-        "rca_segment_blocks": rca.rca_segment_blocks(orders),
-        "cancellation_reasons_rows": rca.cancellation_reasons(orders, "rows"),
-        "complete_delay_domain": delay,
-        "dashboard_series": dashboard_series(orders, city_dim),
+        "kpi_cards": kpis.finish_kpi_cards(_headline(cells)),
+        "monthly_trend": kpis.finish_monthly(_months(cells)),
+        "city_performance_all_cities": kpis.finish_city_performance(_cities(cells), city_dim, "left"),
+        "rca_segment_blocks": rca.finish_segment_blocks(_block_segments(cells)),
+        "cancellation_reasons_rows": rca.finish_reasons(_reasons(cells), "rows"),
+        "complete_delay_domain": delay.where(F.col("delivered_orders") > 0),
+        "dashboard_series": _series_from_cells(cells, city_dim),
     }
 
 
+def dashboard_tables(orders: DataFrame, city_dim: DataFrame) -> dict[str, DataFrame]:
+    """The data behind every dashboard sheet and chart, by table name (one scan of the orders)."""
+    return finish_dashboard_tables(report_cells(orders, with_stacks=True), city_dim)
+
+
 def build_dashboard_tables(orders: DataFrame, city_dim: DataFrame, out_dir: str) -> DataFrame:
-    """Write each dashboard table as Parquet, replacing earlier versions; (table_name, rows) rows."""
-    counts = write_tables(dashboard_tables(orders, city_dim), out_dir, "parquet")
+    """Write each dashboard table as Parquet, replacing earlier versions; (table_name, rows) rows.
+
+    All seven tables are finished from one persisted table of report cells,
+    so the orders are scanned and shuffled once.
+    """
+    cells = report_cells(orders, with_stacks=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = write_tables(finish_dashboard_tables(cells, city_dim), out_dir, "parquet")
+    finally:
+        cells.unpersist()
     return orders.sparkSession.createDataFrame(counts, "table_name string, rows bigint")
 
 

@@ -80,8 +80,8 @@ KPI_CARD_ROWS = [
 ]
 
 
-def kpi_cards(orders: DataFrame) -> DataFrame:
-    """The headline figures as seven labelled rows, with the dashboard card slot of four."""
+def finish_kpi_cards(headline: DataFrame) -> DataFrame:
+    """The one-row headline table as seven labelled rows."""
     rows = F.array(
         *[
             F.struct(
@@ -93,7 +93,12 @@ def kpi_cards(orders: DataFrame) -> DataFrame:
             for pos, label, col, slot in KPI_CARD_ROWS
         ]
     )
-    return headline_kpis(orders).select(F.inline(rows))
+    return headline.select(F.inline(rows))
+
+
+def kpi_cards(orders: DataFrame) -> DataFrame:
+    """The headline figures as seven labelled rows, with the dashboard card slot of four."""
+    return finish_kpi_cards(headline_kpis(orders))
 
 
 # ---------------------------------------------------------------- monthly

@@ -324,24 +324,25 @@ DELAY_DRIVERS_BY_CITY_SQL = _delay_sql(
 )
 
 
-def complete_delay_domain(orders: DataFrame, levels: list[str] = TRAFFIC_LEVELS) -> DataFrame:
-    """Delivered count and mean time for every declared traffic level x observed stacking.
-
-    The domain is generated from the distinct stacked-delivery values (a
-    handful of rows) by exploding the declared level list, then the delivered
-    aggregate is left-joined onto it so empty cells report 0 and NULL.
-    """
-    stacks = (
+def stack_values(orders: DataFrame) -> DataFrame:
+    """Distinct non-NULL multiple_deliveries values over all orders (a handful of rows)."""
+    return (
         orders.where(F.col("multiple_deliveries").isNotNull())
         .groupBy("multiple_deliveries")
         .agg(F.count(F.lit(1)).alias("_n"))
         .select("multiple_deliveries")
     )
+
+
+def finish_complete_delay_domain(
+    cells: DataFrame, stacks: DataFrame, levels: list[str] = TRAFFIC_LEVELS
+) -> DataFrame:
+    """Delay cells over the declared levels x the observed stacking values, zero-filled."""
     level_list = F.array(*[F.lit(v) for v in levels])
     domain = stacks.select(
         F.posexplode(level_list).alias("_pos", "road_traffic_density"), "multiple_deliveries"
     )
-    joined = complete_domain(domain, delay_cells(orders, DELAY_KEYS), DELAY_KEYS, ["delivered_orders"])
+    joined = complete_domain(domain, cells, DELAY_KEYS, ["delivered_orders"])
     return joined.select(
         "road_traffic_density",
         "multiple_deliveries",
@@ -350,6 +351,16 @@ def complete_delay_domain(orders: DataFrame, levels: list[str] = TRAFFIC_LEVELS)
     ).orderBy(F.col("_pos"), F.col("multiple_deliveries"))
 
 
+def complete_delay_domain(orders: DataFrame, levels: list[str] = TRAFFIC_LEVELS) -> DataFrame:
+    """Delivered count and mean time for every declared traffic level x observed stacking.
+
+    The domain is generated from the distinct stacked-delivery values (a
+    handful of rows) by exploding the declared level list, then the delivered
+    aggregate is left-joined onto it so empty cells report 0 and NULL.
+    """
+    return finish_complete_delay_domain(delay_cells(orders, DELAY_KEYS), stack_values(orders), levels)
+
+
 COMPLETE_DELAY_DOMAIN_SQL = f"""
 WITH lv AS (SELECT * FROM (VALUES (1, 'Low'), (2, 'Medium'), (3, 'High'), (4, 'Jam')) t(pos, road_traffic_density)),
 md AS (SELECT DISTINCT multiple_deliveries FROM delivery_orders WHERE multiple_deliveries IS NOT NULL),
@@ -412,20 +423,15 @@ FROM delivery_orders GROUP BY {d}"""
 )
 
 
-def rca_segment_blocks(orders: DataFrame) -> DataFrame:
-    """Cancellation figures over declared value lists for traffic, weather and festival.
+BLOCK_DIMENSIONS = ["road_traffic_density", "weather_conditions", "festival"]
 
-    Traffic lists Low, Medium, High, Jam; weather every stored non-NULL value
-    in code-point order; festival Yes, No.  Unseen listed values get zero
-    counts and a NULL rate; values outside the lists are left out.
-    """
-    dims = ["road_traffic_density", "weather_conditions", "festival"]
-    cells = segment_cells(orders, dims)
-    spark = orders.sparkSession
+
+def finish_segment_blocks(cells: DataFrame) -> DataFrame:
+    """Segment cells (dimension, segment_value, total and cancelled orders) over the declared lists."""
     declared = [
         (1, "road_traffic_density", i + 1, v) for i, v in enumerate(TRAFFIC_LEVELS)
     ] + [(3, "festival", i + 1, v) for i, v in enumerate(FESTIVAL_VALUES)]
-    fixed = spark.createDataFrame(
+    fixed = cells.sparkSession.createDataFrame(
         declared, "block int, dimension string, position int, segment_value string"
     )
     weather = cells.where(
@@ -437,8 +443,9 @@ def rca_segment_blocks(orders: DataFrame) -> DataFrame:
         "segment_value",
     )
     domain = fixed.unionByName(weather)
+    measures = cells.select("dimension", "segment_value", "total_orders", "cancelled_orders")
     joined = complete_domain(
-        domain, cells, ["dimension", "segment_value"], ["total_orders", "cancelled_orders"]
+        domain, measures, ["dimension", "segment_value"], ["total_orders", "cancelled_orders"]
     )
     return joined.select(
         "dimension",
@@ -450,6 +457,16 @@ def rca_segment_blocks(orders: DataFrame) -> DataFrame:
     ).orderBy(F.col("block"), F.col("position"))
 
 
+def rca_segment_blocks(orders: DataFrame) -> DataFrame:
+    """Cancellation figures over declared value lists for traffic, weather and festival.
+
+    Traffic lists Low, Medium, High, Jam; weather every stored non-NULL value
+    in code-point order; festival Yes, No.  Unseen listed values get zero
+    counts and a NULL rate; values outside the lists are left out.
+    """
+    return finish_segment_blocks(segment_cells(orders, BLOCK_DIMENSIONS))
+
+
 RCA_SEGMENT_BLOCKS_SQL = f"""
 WITH dom AS (
   SELECT 1 AS block, 'road_traffic_density' AS dimension, pos AS position, v AS segment_value

@@ -107,3 +107,21 @@ def test_city_dim_checks(spark, sf001):
         except LookupError_:
             continue
         raise AssertionError(f"accepted {rows_}")
+
+
+def test_dashboard_tables_equal_the_standalone_reports(spark, odd, scratch):
+    orders, dim = read_orders(spark, odd), read_city_dim(spark, odd)
+    out = f"{scratch}/d"
+    bundle.build_dashboard_tables(orders, dim, out).collect()
+    standalone = {
+        "kpi_cards": kpis.kpi_cards(orders),
+        "monthly_trend": kpis.monthly_trend(orders),
+        "city_performance_all_cities": kpis.city_performance_all_cities(orders, dim),
+        "rca_segment_blocks": rca.rca_segment_blocks(orders),
+        "cancellation_reasons_rows": rca.cancellation_reasons(orders, "rows"),
+        "complete_delay_domain": rca.complete_delay_domain(orders).where("delivered_orders > 0"),
+    }
+    for name, expected in standalone.items():
+        written = spark.read.parquet(f"{out}/{name}")
+        assert written.columns == expected.columns, name
+        assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0, name
