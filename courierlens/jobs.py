@@ -325,3 +325,11 @@ def partner_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def correction_impact_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return operations.correction_impact_by_month(read_orders(spark, folder))
+
+
+def delay_by_distance_band(spark: SparkSession, folder: str) -> DataFrame:
+    return rca.delay_by_distance_band(read_orders(spark, folder))
+
+
+def vehicle_rca(spark: SparkSession, folder: str) -> DataFrame:
+    return rca.vehicle_rca(read_orders(spark, folder))

@@ -519,3 +519,61 @@ FROM delivery_orders
 GROUP BY CUBE (road_traffic_density, weather_conditions, festival)
 ORDER BY grouping_id, road_traffic_density NULLS LAST, weather_conditions NULLS LAST, festival NULLS LAST
 """
+
+
+# ---------------------------------------------------------------- distance and vehicle
+
+# Width of a distance band in kilometres.
+DISTANCE_BAND_KM = 5
+
+
+def delay_by_distance_band(orders: DataFrame, band_km: int = DISTANCE_BAND_KM) -> DataFrame:
+    """Volume, cancellation rate and delivery time per distance band.
+
+    Bands are [start, start + band_km) kilometres; orders without a distance
+    form their own NULL band.  Shows whether long trips drive delays and
+    cancellations.
+    """
+    m = finish_order_measures()
+    start = (F.floor(F.col("distance_km") / F.lit(band_km)) * F.lit(band_km)).cast("int")
+    cells = orders.groupBy(start.alias("band_start_km")).agg(*order_measures())
+    return cells.select(
+        "band_start_km",
+        (F.col("band_start_km") + F.lit(band_km)).alias("band_end_km"),
+        m["total_orders"].alias("total_orders"),
+        m["cancellation_rate_pct"].alias("cancellation_rate_pct"),
+        m["delivered_orders"].alias("delivered_orders"),
+        m["avg_delivery_time_min"].alias("avg_delivery_time_min"),
+    ).orderBy(F.col("band_start_km").asc_nulls_last())
+
+
+DELAY_BY_DISTANCE_BAND_SQL = f"""
+SELECT band::INTEGER AS band_start_km, (band + {DISTANCE_BAND_KM})::INTEGER AS band_end_km,
+       n::BIGINT AS total_orders, {S.RATE} AS cancellation_rate_pct, d::BIGINT AS delivered_orders,
+       {S.AVG_TIME} AS avg_delivery_time_min
+FROM (SELECT floor(distance_km / {DISTANCE_BAND_KM}) * {DISTANCE_BAND_KM} AS band, {S.MEASURES}
+      FROM delivery_orders GROUP BY 1)
+ORDER BY band_start_km NULLS LAST
+"""
+
+
+def vehicle_rca(orders: DataFrame) -> DataFrame:
+    """Cancellation rate and delivery time per vehicle type and vehicle condition (0 worst, 3 best)."""
+    m = finish_order_measures()
+    cells = orders.groupBy("type_of_vehicle", "vehicle_condition").agg(*order_measures())
+    return cells.select(
+        "type_of_vehicle",
+        "vehicle_condition",
+        m["total_orders"].alias("total_orders"),
+        m["cancellation_rate_pct"].alias("cancellation_rate_pct"),
+        m["delivered_orders"].alias("delivered_orders"),
+        m["avg_delivery_time_min"].alias("avg_delivery_time_min"),
+    ).orderBy(F.col("type_of_vehicle").asc_nulls_last(), F.col("vehicle_condition").asc_nulls_last())
+
+
+VEHICLE_RCA_SQL = f"""
+SELECT type_of_vehicle, vehicle_condition, n::BIGINT AS total_orders, {S.RATE} AS cancellation_rate_pct,
+       d::BIGINT AS delivered_orders, {S.AVG_TIME} AS avg_delivery_time_min
+FROM (SELECT type_of_vehicle, vehicle_condition, {S.MEASURES} FROM delivery_orders GROUP BY 1, 2)
+ORDER BY type_of_vehicle NULLS LAST, vehicle_condition NULLS LAST
+"""

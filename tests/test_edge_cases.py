@@ -194,3 +194,28 @@ def test_worst_case_score(spark):
 def test_expected_time_unknown_category(spark):
     df = orders_df(spark, [order(0, weather_conditions="Hail"), order(1, distance_km=None)])
     assert [r.expected_minutes for r in scoring.expected_delivery_time(df).collect()] == [None, None]
+
+
+def test_distance_band_edges(spark):
+    rows = [
+        order(0, distance_km=Decimal("4.99"), delivery_time_min=Decimal("20.0")),
+        order(1, distance_km=Decimal("5.00"), delivery_time_min=Decimal("30.0")),
+        cancelled(2, distance_km=Decimal("9.99")),
+        order(3, distance_km=None),
+    ]
+    got = [tuple(r) for r in rca.delay_by_distance_band(orders_df(spark, rows)).collect()]
+    assert got == [
+        (0, 5, 1, 0.0, 1, 20.0),
+        (5, 10, 2, 50.0, 1, 30.0),
+        (None, None, 1, 0.0, 1, 30.0),
+    ]
+
+
+def test_vehicle_rca_keeps_null_groups(spark):
+    rows = [order(0), cancelled(1), order(2, type_of_vehicle=None), order(3, vehicle_condition=None)]
+    got = [tuple(r) for r in rca.vehicle_rca(orders_df(spark, rows)).collect()]
+    assert got == [
+        ("scooter", 1, 2, 50.0, 1, 30.0),
+        ("scooter", None, 1, 0.0, 1, 30.0),
+        (None, 1, 1, 0.0, 1, 30.0),
+    ]
