@@ -10,6 +10,8 @@ in the streaming refresh.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -136,13 +138,15 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "csv") -
     All tables are computed and counted before the first write, so a failure
     while computing leaves the previous tables in place.
     """
-    cached = {}
+    cached = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
     try:
-        counts = []
-        for name, df in tables.items():
-            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-            cached[name] = kept
-            counts.append((name, kept.count()))
+        # One job computes (and caches) every table and returns its row count.
+        tallies = [
+            df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
+            for name, df in cached.items()
+        ]
+        by_name = {r["name"]: r["rows"] for r in reduce(DataFrame.unionByName, tallies).collect()}
+        counts = [(name, by_name[name]) for name in cached]
         for name, df in cached.items():
             path = f"{out_dir.rstrip('/')}/{name}"
             if fmt == "csv":
