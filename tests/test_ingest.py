@@ -17,7 +17,7 @@ LIMITS = {"smallint": (-32768, 32767)}
 
 
 def brute_force(line_no: int, line: str):
-    """Reference verdict for one line, by Python's csv module."""
+    """Expected verdict for one line, worked out with Python's csv module."""
     text = line[1:] if line.startswith("﻿") else line
     if text.endswith("\r"):
         text = text[:-1]
