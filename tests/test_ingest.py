@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import os
 import re
 from decimal import Decimal, InvalidOperation
 
@@ -173,3 +174,38 @@ def test_upsert_of_touched_months_equals_full_merge(spark, odd, scratch):
     assert sorted(again, key=str) == sorted(touched, key=str)
     rerun = sinks.read_stored_orders(spark, table).select(*ORDER_COLUMNS)
     assert rerun.exceptAll(got).count() == 0 and got.exceptAll(rerun).count() == 0
+
+
+def test_upsert_moves_a_corrected_order_and_leaves_other_months_alone(spark, scratch):
+    from tests.fixtures import order, orders_df
+
+    loaded = dt.datetime(2026, 3, 5, 9, 0, 0)
+    stored = orders_df(spark, [
+        order(0, order_date=dt.date(2026, 3, 1), loaded_at=loaded),
+        order(1, order_date=dt.date(2026, 3, 2), loaded_at=loaded),
+        order(2, order_date=dt.date(2026, 5, 3), loaded_at=loaded),
+    ])
+    table = f"{scratch}/t"
+    ingest.create_monthly_table(stored, table)
+    may_files = sorted(os.listdir(f"{table}/month=2026-05"))
+    # A made-up arrived file: order 0 corrected to April and cancelled, plus a new order in April.
+    header = ",".join(n for n, _ in EXTRACT_FIELDS)
+    tail = "Sunny,Low,1,Meal,scooter,0,No,5.00,100.00,UPI"
+    lines = spark.createDataFrame(
+        [
+            ("inbox/a.csv", 1, header),
+            ("inbox/a.csv", 2, f"ORD100000,P1,30,4.5,Arvapur,2026-04-01,12:00:00,{tail},Cancelled,Traffic Delay,"),
+            ("inbox/a.csv", 3, f"ORD100009,P1,30,4.5,Arvapur,2026-04-02,12:00:00,{tail},Delivered,,25.0"),
+        ],
+        "source_file string, line_no bigint, line string",
+    ).withColumn("file_arrived_at", F.lit(dt.datetime(2026, 4, 3)).cast("timestamp_ntz"))
+    touched = ingest.upsert_touched_months(table, lines, f"{scratch}/q")
+    assert sorted(touched) == ["2026-03", "2026-04"]
+    got = {r.order_id: (r.month, r.order_status) for r in sinks.read_stored_orders(spark, table).collect()}
+    assert got == {
+        "ORD100000": ("2026-04", "Cancelled"),
+        "ORD100001": ("2026-03", "Delivered"),
+        "ORD100002": ("2026-05", "Delivered"),
+        "ORD100009": ("2026-04", "Delivered"),
+    }
+    assert sorted(os.listdir(f"{table}/month=2026-05")) == may_files
