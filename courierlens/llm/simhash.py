@@ -214,8 +214,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     linked = distinct.join(members, distinct["fingerprint"] == members["node"]).select("fingerprint", "root", "first_id")
     firsts = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = linked.join(firsts, "root").select("fingerprint", "component_id")
-    labelled = distinct.join(components, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+    # A stored table, so that the join below can split a fingerprint with very many copies.
+    labelled = stored(
+        spark,
+        distinct.join(components, "fingerprint", "left").select(
+            "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+        ),
+        "labelled",
     )
     return rows.join(labelled, "fingerprint").select("doc_id", "fingerprint", "component_id")
 

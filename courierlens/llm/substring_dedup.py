@@ -113,14 +113,18 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return texts_of(docs).withColumn("print", F.xxhash64("text"))
 
 
-def _settle(runs: DataFrame) -> DataFrame:
-    """Runs whose anchor occurs again; ``mixed``: not all runs of the anchor are identical."""
+def _settle(runs: DataFrame, name: str) -> DataFrame:
+    """Runs whose anchor occurs again; ``mixed``: not all runs of the anchor are identical.
+
+    The repeated anchors are stored first: Spark can split the runs of a very common
+    anchor over many tasks only if the other side of the join is a plain table.
+    """
     again = (
         runs.groupBy("anchor")
         .agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
         .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
     )
-    return runs.join(again, "anchor")
+    return runs.join(stored(runs.sparkSession, again, name), "anchor")
 
 
 def equal_strings(data: np.ndarray, places: np.ndarray, groups: np.ndarray, length: int) -> np.ndarray:
@@ -246,7 +250,7 @@ def repeated_ranges(docs: DataFrame, length: int = 400, max_group: int = MAX_GRO
     runs = listed.select(
         "doc_id", "print", F.inline(F.arrays_zip("starts", "sizes", "leads", "anchors", "contents"))
     ).toDF("doc_id", "print", "start", "size", "lead", "anchor", "content")
-    again = stored(spark, _settle(runs), "repeated_anchors")
+    again = stored(spark, _settle(runs, "repeated_anchors"), "repeated_runs")
     whole = again.where("NOT mixed").select("doc_id", "print", "start", "size")
 
     mixed = again.where("mixed")
@@ -280,7 +284,8 @@ def repeated_ranges(docs: DataFrame, length: int = 400, max_group: int = MAX_GRO
         single.select(
             "doc_id", "print", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("size"), "copies",
             F.xxhash64("anchor", "string").alias("anchor"), F.col("string").alias("content"),
-        )
+        ),
+        "repeated_strings",
     ).where("copies = 1")
     ranges = [t.select("doc_id", "print", "start", "size") for t in (whole, twins, ends, crowded_strings)]
     return ranges[0].unionByName(ranges[1]).unionByName(ranges[2]).unionByName(ranges[3])
