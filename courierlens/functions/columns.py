@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courierlens.schema import CANCELLED, DELIVERED
 
 # order_time must be exactly HH:mm:ss with a 00-23 hour, 00-59 minute and second.
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: str | Column) -> Column:

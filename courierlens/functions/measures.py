@@ -10,6 +10,8 @@ point error can move a value across a rounding boundary.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +49,18 @@ def rounded_ratio(num: str | Column, den: str | Column, scale: int, factor: int
     return F.round(F.try_divide(n, d), scale).cast("double")
 
 
+def exact_share(part: str | Column, whole: str | Column, scale: int) -> Column:
+    """``100 * part / whole`` rounded once to ``scale`` decimals, as a decimal.
+
+    For amounts from 0 up with at most two decimals.  Decimal division may keep as few as
+    six decimals, and rounding those again can tip a half; whole-number division can't.
+    """
+    cents = [(_col(c).cast("decimal(30,2)") * 100).cast("decimal(32,0)") for c in (part, whole)]
+    doubled = cents[0] * F.lit(2 * 100 * 10**scale) + cents[1]
+    units = F.when(cents[1] > 0, F.call_function("div", doubled, cents[1] * 2))
+    return units.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-scale))
+
+
 def rate_pct(part: str | Column, whole: str | Column, scale: int = 2) -> Column:
     """Percentage ``100 * part / whole`` of two counts, rounded to ``scale`` decimals."""
     return rounded_ratio(

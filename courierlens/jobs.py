@@ -281,7 +281,7 @@ def upsert_order_files(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{run}/orders"
     ingest.create_monthly_table(read_orders(spark, folder), table)
     ingest.upsert_touched_months(table, read_csv_lines(spark, folder), f"{run}/quarantine")
-    return sinks.read_stored_orders(spark, table).select(*ORDER_COLUMNS)
+    return ingest.read_monthly_table(spark, table).select(*ORDER_COLUMNS)
 
 
 def upsert_order_files_versioned(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,10 @@ class SingularFitError(ValueError):
     """The design matrix does not have full column rank."""
 
 
+class NotConvergedError(ValueError):
+    """No finite best weights were found, as when the terms separate the outcomes."""
+
+
 def cross_products(df: DataFrame, terms: dict[str, Column], target: Column) -> tuple[np.ndarray, np.ndarray, int]:
     """X'X, X'y and the row count, summed by one distributed aggregate."""
     names = list(terms)
@@ -79,11 +83,14 @@ def logistic_from_patterns(
         p = 1.0 / (1.0 + np.exp(-eta))
         grad = x.T @ (k - n * p)
         hess = x.T @ (x * (n * p * (1 - p))[:, None])
-        step = np.linalg.solve(hess, grad)
+        try:
+            step = np.linalg.solve(hess, grad)
+        except np.linalg.LinAlgError as error:
+            raise NotConvergedError("the terms separate the outcomes") from error
         beta = beta + step
         if np.max(np.abs(step)) < tol:
-            break
-    return beta
+            return beta
+    raise NotConvergedError(f"no convergence in {max_iter} steps")
 
 
 def weights_frame(df: DataFrame, weights: dict[str, float]) -> DataFrame:

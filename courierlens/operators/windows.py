@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courierlens.operators.lookup import lookup_join
+from courierlens.functions.measures import exact_share
 
 
 def _col(c: str | Column) -> Column:
@@ -102,8 +102,7 @@ def period_change(
 def share_of_total(groups: DataFrame, measure: str, out: str, scale: int) -> DataFrame:
     """Each group's measure as a percentage of the grand total, rounded once."""
     total = F.sum(measure).over(Window.partitionBy())
-    value = F.col(measure).cast("decimal(38,2)") * F.lit(100)
-    return groups.withColumn(out, F.round(F.try_divide(value, total), scale).cast("double"))
+    return groups.withColumn(out, exact_share(measure, total, scale).cast("double"))
 
 
 def running_share(
@@ -138,27 +137,23 @@ def running_share(
     above = order.rowsBetween(Window.unboundedPreceding, -1)
     values = values.withColumn("_total", F.sum("_tie_sum").over(Window.partitionBy()))
     values = values.withColumn("_above", F.coalesce(F.sum("_tie_sum").over(above), F.lit(0)))
-    hundred = F.lit(100).cast("decimal(3,0)")
     values = values.withColumn(
-        "_share",
-        F.round(F.try_divide(m.cast("decimal(38,2)") * hundred, F.col("_total")), scale),
+        "_share", exact_share(m, "_total", scale)
     )
     if mode == "rounded":
         values = values.withColumn(
             "_share_above",
             F.coalesce(F.sum(F.col("_share") * F.col("_ties")).over(above), F.lit(0)),
         )
-    joined = lookup_join(groups, values, on=measure, how="left")
+    joined = groups.join(values, measure, "left")
     if mode == "peers":
-        cum = F.round(
-            F.try_divide((F.col("_above") + F.col("_tie_sum")) * hundred, F.col("_total")), scale
-        )
+        cum = exact_share(F.col("_above") + F.col("_tie_sum"), "_total", scale)
     else:
         pos = F.row_number().over(Window.partitionBy(measure).orderBy(F.col(key).asc_nulls_last()))
         joined = joined.withColumn("_pos", pos)
         if mode == "rows":
             running = F.col("_above") + F.col("_pos") * m
-            cum = F.round(F.try_divide(running * hundred, F.col("_total")), scale)
+            cum = exact_share(running, "_total", scale)
         else:
             cum = F.round(F.col("_share_above") + F.col("_pos") * F.col("_share"), scale)
     joined = joined.withColumn(share_out, F.col("_share").cast("double"))

@@ -63,7 +63,10 @@ def report_cells(orders: DataFrame, with_stacks: bool = False) -> DataFrame:
 
 def merge_cells(cells: DataFrame) -> DataFrame:
     """Sum cell tables that were computed over separate sets of order rows."""
-    return cells.groupBy(*CELL_KEYS).agg(*[F.sum(c).alias(c) for c in ADDITIVE_MEASURES])
+    # Sums keep their type: it would widen with each merge, and a quotient of wide
+    # decimals has too few decimals to round from.
+    types = dict(cells.dtypes)
+    return cells.groupBy(*CELL_KEYS).agg(*[F.sum(c).cast(types[c]).alias(c) for c in ADDITIVE_MEASURES])
 
 
 def _grouping(cells: DataFrame, name: str) -> DataFrame:

@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 from courierlens.functions.columns import month_key
 from courierlens.operators.dedupe import pick_per_key
 from courierlens.operators.lookup import lookup_join
-from courierlens.schema import EXTRACT_FIELDS, ORDER_COLUMNS
+from courierlens.schema import EXTRACT_FIELDS, ORDER_COLUMNS, ORDER_SCHEMA
 from courierlens.sources import paths
 from courierlens.sources.csv_lines import FIELD_COUNT, bad_lines, good_rows, judge_lines
-from courierlens.sources.sinks import read_stored_orders, write_month_partitions
+from courierlens.sources.sinks import write_month_partitions
 
 GOOD_SCHEMA = T.StructType(
     [T.StructField(n, t, True) for n, t in EXTRACT_FIELDS]
@@ -178,12 +178,50 @@ def read_current_version(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(f"{table_root.rstrip('/')}/{versions[-1]}").select(*ORDER_COLUMNS)
 
 
-def create_monthly_table(stored: DataFrame, table_path: str) -> None:
-    """Start a month-partitioned order table holding one latest row per order id."""
+def _publish(table: str, version: str, rows: DataFrame, kept: list[str]) -> None:
+    """Write rows as month folders of a new version, then name all current folders in a manifest."""
+    spark = rows.sparkSession
+    write_month_partitions(rows, f"{table}/data/{version}")
+    written = [f for f in paths.list_children(spark, f"{table}/data/{version}") if f.startswith("month=")]
+    current = kept + [f"{version}/{folder}" for folder in written]
+    spark.createDataFrame([(f,) for f in current], "folder string").coalesce(1).write.parquet(
+        f"{table}/manifest/{version}"
+    )
+
+
+def _current_folders(spark: SparkSession, table: str) -> list[str]:
+    """Month folders (version/month=...) named by the newest complete manifest."""
+    complete = [
+        v for v in paths.list_children(spark, f"{table}/manifest")
+        if paths.exists(spark, f"{table}/manifest/{v}/_SUCCESS")
+    ]
+    if not complete:
+        raise FileNotFoundError(f"no complete version under {table}")
+    manifest = spark.read.schema("folder string").parquet(f"{table}/manifest/{complete[-1]}")
+    return [r["folder"] for r in manifest.collect()]
+
+
+def _read_folders(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], ORDER_SCHEMA)
+    return spark.read.schema(ORDER_SCHEMA).parquet(*(f"{table}/data/{f}" for f in folders))
+
+
+def create_monthly_table(stored: DataFrame, table: str) -> None:
+    """Start a month-partitioned order table holding one latest row per order id.
+
+    A manifest names the current folder of every month, so a later version replaces
+    some months, or drops one that became empty, in one step.
+    """
     latest = pick_per_key(
         stored, "order_id", ["loaded_at", "source_file"], latest=True, columns=ORDER_COLUMNS
     )
-    write_month_partitions(latest, table_path)
+    _publish(table, paths.new_version_name(), latest, [])
+
+
+def read_monthly_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a table made by ``create_monthly_table``, with their month."""
+    return _read_folders(spark, table, _current_folders(spark, table)).withColumn("month", month_key())
 
 
 def touched_months(table: DataFrame, arrived: DataFrame) -> list:
@@ -199,16 +237,15 @@ def touched_months(table: DataFrame, arrived: DataFrame) -> list:
     return [r["month"] for r in living.union(own).distinct().collect()]
 
 
-def upsert_touched_months(table_path: str, lines: DataFrame, quarantine_path: str) -> list:
-    """Merge arrived good rows into the month-partitioned table, rewriting only touched months.
+def upsert_touched_months(table: str, lines: DataFrame, quarantine_path: str) -> list:
+    """Merge arrived good rows into the monthly table, rewriting only touched months.
 
-    The table keeps one row per order id (see ``create_monthly_table``).
-    Every month that holds an arrived id, or that an arrived row belongs to,
-    is read, merged with the arrived rows (latest loaded_at, then source_file,
-    then line_no) and overwritten in place by dynamic partition overwrite;
-    other months are not read or written.  A version that moved to another
-    month leaves its old month, because that month is touched too.  Running
-    it again with the same files changes nothing.  Returns the rewritten months.
+    Every month that holds an arrived id, or that an arrived row belongs to, is read,
+    merged with the arrived rows (latest loaded_at, then source_file, then line_no) and
+    written to new folders; the others stay as they are.  Readers see the new version
+    once its manifest is complete.  A corrected order leaves its old month, even if it
+    was the last one there.  Running it again with the same files changes no row.
+    Returns the rewritten months.
     """
     spark = lines.sparkSession
     judged = judge_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -216,18 +253,17 @@ def upsert_touched_months(table_path: str, lines: DataFrame, quarantine_path: st
         bad_lines(judged).write.mode("overwrite").parquet(quarantine_path)
         arrived = good_rows(judged).select(*ORDER_COLUMNS, "line_no").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            table = read_stored_orders(spark, table_path)
-            months = touched_months(table, arrived)
+            months = touched_months(read_monthly_table(spark, table), arrived)
             if not months:
                 return []
-            named = [m for m in months if m is not None]
-            in_touched = F.col("month").isin(*named)
-            if None in months:
-                in_touched = in_touched | F.col("month").isNull()
-            current = table.where(in_touched).select(
+            names = {"month=" + (m if m is not None else "__HIVE_DEFAULT_PARTITION__") for m in months}
+            folders = _current_folders(spark, table)
+            touched = [f for f in folders if f.rsplit("/", 1)[-1] in names]
+            current = _read_folders(spark, table, touched).select(
                 *ORDER_COLUMNS, F.lit(None).cast("bigint").alias("line_no")
             )
-            write_month_partitions(merge_latest(current, arrived), table_path, dynamic=True)
+            merged = merge_latest(current, arrived)
+            _publish(table, paths.new_version_name(), merged, [f for f in folders if f not in touched])
             return months
         finally:
             arrived.unpersist()

@@ -15,13 +15,16 @@ from pyspark.sql import types as T
 
 from courierlens.schema import EXTRACT_FIELDS
 
-# One CSV field: a quoted run with doubled inner quotes, or anything up to the next comma,
-# starting at the line start or right after a comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field: a quoted run with doubled inner quotes, or anything up to the next comma
+# that doesn't start with a quote.  Possessive, so that long fields need no stack.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|'
+FIELD_PATTERN = rf"(?<=^|,)({FIELD})(?=,|\z)"
+# A line of such fields only; text after a closing quote doesn't match.
+LINE_PATTERN = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
 BOM = "﻿"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
@@ -66,7 +69,8 @@ def judge_lines(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
     Header lines (line 1) and empty lines are dropped, or with
     ``keep_skipped`` kept with ``is_data`` false.  ``reason`` is NULL for a
     good line, 'field_count' when the line does not have exactly 20 fields
-    and 'bad_value' when a field does not convert to its type.
+    and 'bad_value' when a field does not convert to its type or a quoted
+    field goes on after its closing quote.
     """
     text = clean_line(F.col("line"))
     is_data = (F.col("line_no") != 1) & (text != F.lit(""))
@@ -87,7 +91,7 @@ def judge_lines(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
     reason = (
         F.when(~F.col("is_data"), F.lit(None).cast("string"))
         .when(n_fields != len(EXTRACT_FIELDS), F.lit(FIELD_COUNT))
-        .when(~all_ok, F.lit(BAD_VALUE))
+        .when(~all_ok | ~text.rlike(LINE_PATTERN), F.lit(BAD_VALUE))
         .otherwise(F.lit(None).cast("string"))
     )
     return data.select(

@@ -25,24 +25,17 @@ def store_orders_by_month(orders: DataFrame, path: str, files_per_month: int | N
 
 
 def write_month_partitions(
-    orders: DataFrame, path: str, dynamic: bool = False, files_per_month: int | None = None
+    orders: DataFrame, path: str, files_per_month: int | None = None
 ) -> None:
-    """Write orders in the month layout of ``store_orders_by_month``.
-
-    With ``dynamic`` only the month folders present in ``orders`` are
-    replaced (dynamic partition overwrite) and every other month is kept;
-    otherwise the whole table is replaced.
-    """
+    """Write orders in the month layout of ``store_orders_by_month``."""
     spark = orders.sparkSession
     parts = files_per_month or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = orders.select(*ORDER_COLUMNS, month_key().alias("month"))
-    laid_out = keyed.repartitionByRange(parts, "month", "city", "order_date").sortWithinPartitions(
+    # The id comes last so that even one busy day of a city can be split.
+    laid_out = keyed.repartitionByRange(parts, "month", "city", "order_date", "order_id").sortWithinPartitions(
         "month", "city", "order_date"
     )
-    writer = laid_out.write.mode("overwrite").partitionBy("month")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    laid_out.write.mode("overwrite").partitionBy("month").parquet(path)
 
 
 def read_stored_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -93,6 +86,7 @@ def export_orders_csv(orders: DataFrame, path: str) -> None:
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an order extract written as CSV with a header, with its declared types.
 
+    Quoted text may hold line breaks, so each part file is read by one task.
     ``FAILFAST`` turns a value that does not convert into an error instead
     of a silent NULL.
     """
@@ -101,6 +95,7 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
         .options(**CSV_READ_OPTIONS)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
+        .option("multiLine", "true")
         .csv(path)
     )
     strings = {f.name for f in EXTRACT_SCHEMA.fields if isinstance(f.dataType, T.StringType)}

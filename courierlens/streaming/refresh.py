@@ -52,7 +52,7 @@ def refresh_reports(
             bad_lines(judged).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
             previous = base if batch_id == 0 else _state_path(state_dir, batch_id - 1)
             if not paths.exists(spark, f"{previous}/_SUCCESS"):
-                previous = _latest_state_before(spark, state_dir, batch_id) or base
+                raise FileNotFoundError(f"the state before batch {batch_id} is missing: {previous}")
             state = merge_cells(
                 spark.read.parquet(previous).unionByName(report_cells(good_rows(judged)))
             )
@@ -70,17 +70,6 @@ def refresh_reports(
     return start(lines.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
-def _latest_state_before(spark: SparkSession, state_dir: str, batch_id: int) -> str | None:
-    done = [
-        name
-        for name in paths.list_children(spark, state_dir)
-        if name.startswith("batch=")
-        and int(name.split("=", 1)[1]) < batch_id
-        and paths.exists(spark, f"{state_dir}/{name}/_SUCCESS")
-    ]
-    return f"{state_dir}/{done[-1]}" if done else None
-
-
 def bundle_row_counts(spark: SparkSession, out_dir: str, reports: list[str]) -> DataFrame:
     """(report, rows) for each report CSV folder under ``out_dir``."""
     counts = [

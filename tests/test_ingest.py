@@ -154,11 +154,11 @@ def test_upsert_of_touched_months_equals_full_merge(spark, odd, scratch):
     table = f"{scratch}/monthly"
     ingest.create_monthly_table(stored, table)
     # A copy in memory: the upsert replaces files this listing would point at.
-    listed = sinks.read_stored_orders(spark, table)
+    listed = ingest.read_monthly_table(spark, table)
     before = spark.createDataFrame(listed.collect(), listed.schema)
     months_before = {r.month for r in before.select("month").distinct().collect()}
     touched = ingest.upsert_touched_months(table, lines, f"{scratch}/q")
-    got = sinks.read_stored_orders(spark, table).select(*ORDER_COLUMNS)
+    got = ingest.read_monthly_table(spark, table).select(*ORDER_COLUMNS)
     full = ingest.merge_latest(stored, good_rows(judge_lines(lines)))
     assert got.count() == got.select("order_id").distinct().count()
     assert sorted(r.order_id for r in got.select("order_id").collect()) == sorted(
@@ -167,12 +167,12 @@ def test_upsert_of_touched_months_equals_full_merge(spark, odd, scratch):
     keys = ["order_id", "loaded_at", "source_file"]
     assert got.select(*keys).exceptAll(full.select(*keys)).count() == 0
     untouched = {m for m in months_before - set(touched) if m is not None}
-    kept = sinks.read_stored_orders(spark, table).where(F.col("month").isin(*untouched))
+    kept = ingest.read_monthly_table(spark, table).where(F.col("month").isin(*untouched))
     assert kept.exceptAll(before.where(F.col("month").isin(*untouched))).count() == 0
     got = spark.createDataFrame(got.collect(), got.schema)
     again = ingest.upsert_touched_months(table, lines, f"{scratch}/q2")
     assert sorted(again, key=str) == sorted(touched, key=str)
-    rerun = sinks.read_stored_orders(spark, table).select(*ORDER_COLUMNS)
+    rerun = ingest.read_monthly_table(spark, table).select(*ORDER_COLUMNS)
     assert rerun.exceptAll(got).count() == 0 and got.exceptAll(rerun).count() == 0
 
 
@@ -187,7 +187,7 @@ def test_upsert_moves_a_corrected_order_and_leaves_other_months_alone(spark, scr
     ])
     table = f"{scratch}/t"
     ingest.create_monthly_table(stored, table)
-    may_files = sorted(os.listdir(f"{table}/month=2026-05"))
+    may_files = {f for f in ingest.read_monthly_table(spark, table).inputFiles() if "month=2026-05" in f}
     # A made-up arrived file: order 0 corrected to April and cancelled, plus a new order in April.
     header = ",".join(n for n, _ in EXTRACT_FIELDS)
     tail = "Sunny,Low,1,Meal,scooter,0,No,5.00,100.00,UPI"
@@ -201,11 +201,46 @@ def test_upsert_moves_a_corrected_order_and_leaves_other_months_alone(spark, scr
     ).withColumn("file_arrived_at", F.lit(dt.datetime(2026, 4, 3)).cast("timestamp_ntz"))
     touched = ingest.upsert_touched_months(table, lines, f"{scratch}/q")
     assert sorted(touched) == ["2026-03", "2026-04"]
-    got = {r.order_id: (r.month, r.order_status) for r in sinks.read_stored_orders(spark, table).collect()}
+    got = {r.order_id: (r.month, r.order_status) for r in ingest.read_monthly_table(spark, table).collect()}
     assert got == {
         "ORD100000": ("2026-04", "Cancelled"),
         "ORD100001": ("2026-03", "Delivered"),
         "ORD100002": ("2026-05", "Delivered"),
         "ORD100009": ("2026-04", "Delivered"),
     }
-    assert sorted(os.listdir(f"{table}/month=2026-05")) == may_files
+    assert may_files and may_files <= set(ingest.read_monthly_table(spark, table).inputFiles())
+
+
+def test_upsert_drops_a_month_that_a_correction_empties(spark, scratch):
+    from tests.fixtures import order, orders_df
+
+    loaded = dt.datetime(2026, 3, 5, 9, 0, 0)
+    stored = orders_df(spark, [
+        order(0, order_date=dt.date(2026, 3, 1), loaded_at=loaded),
+        order(1, order_date=None, loaded_at=loaded),
+    ])
+    table = f"{scratch}/t"
+    ingest.create_monthly_table(stored, table)
+    # A made-up arrived file: both orders move to April.
+    tail = "12:00:00,Sunny,Low,1,Meal,scooter,0,No,5.00,100.00,UPI,Delivered,,25.0"
+    lines = spark.createDataFrame(
+        [("inbox/a.csv", n + 2, f"ORD10000{n},P1,30,4.5,Arvapur,2026-04-01,{tail}") for n in (0, 1)],
+        "source_file string, line_no bigint, line string",
+    ).withColumn("file_arrived_at", F.lit(dt.datetime(2026, 4, 3)).cast("timestamp_ntz"))
+    touched = ingest.upsert_touched_months(table, lines, f"{scratch}/q")
+    assert sorted(touched, key=str) == ["2026-03", "2026-04", None]
+    got = [(r.order_id, r.month) for r in ingest.read_monthly_table(spark, table).orderBy("order_id").collect()]
+    assert got == [("ORD100000", "2026-04"), ("ORD100001", "2026-04")]
+
+
+def test_line_parser_on_long_and_malformed_fields(spark):
+    long_text = "x" * 1_000_000
+    start, end = "O1,P1,30,4.5,Arvapur,2026-04-01,12:00:00,Sunny,Low,1,Meal,scooter,0,No,5.00,100.00,UPI,Cancelled,", ",25.0"
+    # Made-up lines: a very long quoted field, text after a closing quote, two carriage returns.
+    texts = [f'{start}"{long_text}"{end}', f'{start}"abc"def{end}', f"{start}late{end}\r\r", f'{start}"a,b"c{end}', f"{start}late{end}\r"]
+    lines = spark.createDataFrame(
+        [("f.csv", n + 2, text) for n, text in enumerate(texts)], "source_file string, line_no bigint, line string"
+    ).withColumn("file_arrived_at", F.lit(dt.datetime(2026, 4, 3)).cast("timestamp_ntz"))
+    judged = judge_lines(lines).orderBy("line_no").collect()
+    assert [r.reason is None for r in judged] == [True, False, False, False, True]
+    assert judged[0].cancellation_reason == long_text
