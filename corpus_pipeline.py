@@ -32,8 +32,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     parts = substring_dedup.without_repeats(docs, length=400)
     changed = F.size("spans") > 0
-    # Bytes that are no longer whole characters become the replacement character.
-    text = F.when(changed, F.replace(F.decode("kept", "UTF-8"), F.lit("�"), F.lit(""))).otherwise(F.col("row.text"))
+    broken = F.lit("\ufffd")  # stands for bytes that are no whole character
+    valid = F.make_valid_utf8(F.col("kept").cast("string"))
+    whole = F.when(F.contains(F.col("row.text"), broken), valid).otherwise(F.replace(valid, broken, F.lit("")))
+    text = F.when(changed, whole).otherwise(F.col("row.text"))
     kept = parts.select(*(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns), changed.alias("cut_row"))
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
