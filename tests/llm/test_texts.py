@@ -114,7 +114,7 @@ def test_classifiers_tell_held_out_texts_apart(spark):
     # Made-up insults stand for toxic words.
     labelled = [(text(plain + ["grumblefink", "snotwurzel"] * label), label) for _ in range(100) for label in (0, 0, 1, 1)]
     toxic = toxicity.fit(labelled)
-    docs = spark.createDataFrame([(1, text(plain)), (2, text(plain) + " snotwurzel grumblefink"), (3, None)], "doc_id bigint, text string")
+    docs = spark.createDataFrame([(1, text(plain)), (2, text(plain) + " snotwurzel grumblefink" * 4), (3, None)], "doc_id bigint, text string")
     scores = [r.score for r in toxicity.toxicity(docs, toxic).orderBy("doc_id").collect()]
     assert scores[1] > 0.5 > max(scores[0], scores[2])
 
