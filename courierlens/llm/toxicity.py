@@ -37,7 +37,7 @@ class CompressionModel:
 
 
 def typical_words(texts: Iterable[tuple[str | None, int]], shared: int = 300) -> tuple[list[bytes], list[bytes], list[bytes]]:
-    """Words typical of ordinary texts, of toxic texts, and the most frequent ones of all.
+    """Words typical of ordinary texts, of toxic texts, and the most frequent other words.
 
     A word counts once for each different word before it, so that copies of a text
     don't make its words typical.  Typical words are at least five times as frequent
@@ -62,7 +62,8 @@ def typical_words(texts: Iterable[tuple[str | None, int]], shared: int = 300) ->
                 ranked.append((-ratio, word))
         typical.append([word for _, word in sorted(ranked)])
     frequent = sorted((counts[0] + counts[1]).items(), key=lambda item: (-item[1], item[0]))
-    return typical[0], typical[1], [word for word, _ in frequent[:shared]]
+    own = {word for words in typical for word in words}
+    return typical[0], typical[1], [word for word, _ in frequent if word not in own][:shared]
 
 
 @cache
