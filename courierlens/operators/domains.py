@@ -8,21 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def complete_domain(
-    domain: DataFrame, groups: DataFrame, keys: list[str], zero_fill: list[str] = ()
-) -> DataFrame:
-    """Every domain row with its group's measures; unseen keys get 0 in ``zero_fill``.
+def complete_domain(domain: DataFrame, groups: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Groups by key, plus every key of ``domain`` that they lack, with 0 in each measure.
 
-    The domain is a declared or derived list of keys (a few rows); groups is
-    an aggregate, so the left join is between two small tables.
+    The declared keys join as zero rows of one more small aggregate, so ``groups`` is
+    computed once, whatever it reads.
     """
-    joined = domain.join(groups, keys, "left")
-    return joined.select(
-        *[
-            F.coalesce(F.col(c), F.lit(0)).alias(c) if c in zero_fill else F.col(c)
-            for c in joined.columns
-        ]
-    )
+    zeros = domain.select(*keys, *[F.lit(0).alias(m) for m in measures])
+    both = groups.select(*keys, *measures).unionByName(zeros)
+    return both.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
 def domain_position(column: str | Column, values: list) -> Column:

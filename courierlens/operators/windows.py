@@ -105,6 +105,29 @@ def share_of_total(groups: DataFrame, measure: str, out: str, scale: int) -> Dat
     return groups.withColumn(out, exact_share(measure, total, scale).cast("double"))
 
 
+def running_total(rows: DataFrame, step: Column, order: list[Column], out: str) -> DataFrame:
+    """Add the running sum of ``step`` in ``order``, which must leave no ties.
+
+    Rows are sorted into ranges; each range sums its own rows on top of the total of the
+    ranges before it.  So no task sees all rows, and only one row per range is broadcast.
+    """
+    ranged = (
+        rows.withColumn("_step", step)
+        .repartitionByRange(*order)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
+    )
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        ranged.groupBy("_range")
+        .agg(F.sum("_step").alias("_sum"))
+        .select("_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    )
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.join(F.broadcast(starts), "_range")
+    return summed.withColumn(out, F.col("_start") + F.sum("_step").over(inside)).select(*rows.columns, out)
+
+
 def running_share(
     groups: DataFrame,
     measure: str,
@@ -123,39 +146,27 @@ def running_share(
     - ``rows``: row-by-row running total in the full order;
     - ``rounded``: running sum of the already rounded shares, rounded again.
 
-    Built from the table of distinct measure values: the running total above
-    a value comes from a small window over that table, and the position of a
-    group among its ties from a window partitioned by the measure.
+    Shares of ``peers`` come from the table of distinct measure values, the other two
+    from ``running_total``.
     """
     if mode not in ("peers", "rows", "rounded"):
         raise ValueError(f"unknown running share mode: {mode}")
     m = F.col(measure)
-    values = groups.groupBy(measure).agg(
-        F.count(F.lit(1)).alias("_ties"), F.sum(measure).alias("_tie_sum")
-    )
-    order = Window.orderBy(m.desc_nulls_last())
-    above = order.rowsBetween(Window.unboundedPreceding, -1)
+    values = groups.groupBy(measure).agg(F.sum(measure).alias("_tie_sum"))
+    reached = Window.orderBy(m.desc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     values = values.withColumn("_total", F.sum("_tie_sum").over(Window.partitionBy()))
-    values = values.withColumn("_above", F.coalesce(F.sum("_tie_sum").over(above), F.lit(0)))
-    values = values.withColumn(
-        "_share", exact_share(m, "_total", scale)
-    )
-    if mode == "rounded":
-        values = values.withColumn(
-            "_share_above",
-            F.coalesce(F.sum(F.col("_share") * F.col("_ties")).over(above), F.lit(0)),
-        )
+    values = values.withColumn("_reached", F.sum("_tie_sum").over(reached))
+    values = values.withColumn("_share", exact_share(m, "_total", scale))
     joined = groups.join(values, measure, "left")
+    order = [m.desc_nulls_last(), F.col(key).asc_nulls_last()]
     if mode == "peers":
-        cum = exact_share(F.col("_above") + F.col("_tie_sum"), "_total", scale)
+        cum = exact_share("_reached", "_total", scale)
+    elif mode == "rows":
+        joined = running_total(joined, m, order, "_running")
+        cum = exact_share("_running", "_total", scale)
     else:
-        pos = F.row_number().over(Window.partitionBy(measure).orderBy(F.col(key).asc_nulls_last()))
-        joined = joined.withColumn("_pos", pos)
-        if mode == "rows":
-            running = F.col("_above") + F.col("_pos") * m
-            cum = exact_share(running, "_total", scale)
-        else:
-            cum = F.round(F.col("_share_above") + F.col("_pos") * F.col("_share"), scale)
+        joined = running_total(joined, F.col("_share"), order, "_running")
+        cum = F.round("_running", scale)
     joined = joined.withColumn(share_out, F.col("_share").cast("double"))
     joined = joined.withColumn(cumulative_out, cum.cast("double"))
     return joined.select(*groups.columns, share_out, cumulative_out)

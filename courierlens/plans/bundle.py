@@ -51,7 +51,7 @@ def report_cells(orders: DataFrame, with_stacks: bool = False) -> DataFrame:
         ),
     ]
     if with_stacks:
-        cells.append(cell("stack", F.col("multiple_deliveries").cast("string")))
+        cells.append(cell("stack", none, F.col("multiple_deliveries").cast("string")))
     expanded = orders.select(
         "order_status",
         "order_value_inr",
@@ -99,8 +99,8 @@ def _reasons(cells: DataFrame) -> DataFrame:
     )
 
 
-def _delays(cells: DataFrame) -> DataFrame:
-    return _grouping(cells, "delay").select(
+def _delays(cells: DataFrame, *groupings: str) -> DataFrame:
+    return cells.where(F.col("grouping").isin("delay", *groupings)).select(
         F.col("k1").alias("road_traffic_density"),
         F.col("k2").cast("smallint").alias("multiple_deliveries"),
         "delivered_orders",
@@ -230,7 +230,7 @@ def finish_dashboard_series(
 
 
 def _block_segments(cells: DataFrame) -> DataFrame:
-    return _segments(cells).where(F.col("dimension").isin(*rca.BLOCK_DIMENSIONS))
+    return _segments(cells).where(F.col("dimension").isin(*rca.BLOCK_DOMAINS))
 
 
 def _series_from_cells(cells: DataFrame, city_dim: DataFrame) -> DataFrame:
@@ -243,16 +243,17 @@ def _series_from_cells(cells: DataFrame, city_dim: DataFrame) -> DataFrame:
 
 
 def dashboard_series(orders: DataFrame, city_dim: DataFrame) -> DataFrame:
-    """The four plotted series as one long table, from one scan of the orders."""
-    return _series_from_cells(report_cells(orders), city_dim)
+    """The four plotted series as one long table, from one scan of the orders.
+
+    The report cells are checkpointed, since each series reads them.
+    """
+    return _series_from_cells(report_cells(orders).checkpoint(), city_dim)
 
 
 def finish_dashboard_tables(cells: DataFrame, city_dim: DataFrame) -> dict[str, DataFrame]:
     """The data behind every dashboard sheet and chart, from ``report_cells(..., with_stacks=True)``."""
-    stacks = _grouping(cells, "stack").where(F.col("k1").isNotNull()).select(
-        F.col("k1").cast("smallint").alias("multiple_deliveries")
-    )
-    delay = rca.finish_complete_delay_domain(_delays(cells), stacks)
+    # A stack cell has no traffic level: it only names its stacking value.
+    delay = rca.finish_complete_delay_domain(_delays(cells, "stack"))
     return {
         "kpi_cards": kpis.finish_kpi_cards(_headline(cells)),
         "monthly_trend": kpis.finish_monthly(_months(cells)),

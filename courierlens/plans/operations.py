@@ -40,7 +40,8 @@ def stuck_orders_by_city(orders: DataFrame, threshold_min: float = STUCK_MINUTES
 
     One row per (city, delivery_person_id) that has at least one delivered
     order of ``threshold_min`` minutes or more.  The city columns come from
-    re-aggregating the (much smaller) partner table, not from a second scan.
+    re-aggregating the (much smaller) partner table, which is checkpointed
+    so that the orders are scanned once.
     """
     delivered = filter_status(orders, DELIVERED)
     stuck = F.col("delivery_time_min") >= F.lit(threshold_min)
@@ -48,7 +49,7 @@ def stuck_orders_by_city(orders: DataFrame, threshold_min: float = STUCK_MINUTES
         F.count(F.lit(1)).alias("delivered_orders"),
         F.count_if(stuck).alias("stuck_orders"),
         F.max(F.when(stuck, F.col("delivery_time_min"))).alias("longest"),
-    )
+    ).checkpoint()
     cities = partners.groupBy("city").agg(
         F.sum("delivered_orders").alias("city_delivered"),
         F.sum("stuck_orders").alias("city_stuck"),

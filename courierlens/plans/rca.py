@@ -324,41 +324,40 @@ DELAY_DRIVERS_BY_CITY_SQL = _delay_sql(
 )
 
 
-def stack_values(orders: DataFrame) -> DataFrame:
-    """Distinct non-NULL multiple_deliveries values over all orders (a handful of rows)."""
-    return (
-        orders.where(F.col("multiple_deliveries").isNotNull())
-        .groupBy("multiple_deliveries")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select("multiple_deliveries")
-    )
+def finish_complete_delay_domain(cells: DataFrame, levels: list[str] = TRAFFIC_LEVELS) -> DataFrame:
+    """Delivered orders and mean time over the declared levels x the observed stacking values.
 
-
-def finish_complete_delay_domain(
-    cells: DataFrame, stacks: DataFrame, levels: list[str] = TRAFFIC_LEVELS
-) -> DataFrame:
-    """Delay cells over the declared levels x the observed stacking values, zero-filled."""
-    level_list = F.array(*[F.lit(v) for v in levels])
-    domain = stacks.select(
-        F.posexplode(level_list).alias("_pos", "road_traffic_density"), "multiple_deliveries"
-    )
-    joined = complete_domain(domain, cells, DELAY_KEYS, ["delivered_orders"])
-    return joined.select(
+    ``cells`` name every stacking value that occurs, delivered or not.  One aggregate per
+    stacking value fills all levels side by side, so empty ones report 0 and NULL.
+    """
+    types = dict(cells.dtypes)
+
+    def total(measure: str, level: str):
+        at_level = F.col("road_traffic_density") == F.lit(level)
+        return F.sum(F.when(at_level, F.col(measure))).cast(types[measure]).alias(measure)
+
+    per_level = [
+        F.struct(
+            F.lit(i).alias("_pos"),
+            F.lit(level).alias("road_traffic_density"),
+            *[total(m, level) for m in ("delivered_orders", "time_sum", "time_count")],
+        ).alias(f"_{i}")
+        for i, level in enumerate(levels)
+    ]
+    wide = cells.where(F.col("multiple_deliveries").isNotNull()).groupBy("multiple_deliveries").agg(*per_level)
+    rows = wide.select("multiple_deliveries", F.inline(F.array(*[f"_{i}" for i in range(len(levels))])))
+    return rows.select(
         "road_traffic_density",
         "multiple_deliveries",
-        F.col("delivered_orders").cast("bigint").alias("delivered_orders"),
+        F.coalesce("delivered_orders", F.lit(0)).cast("bigint").alias("delivered_orders"),
         rounded_mean("time_sum", "time_count", 1).alias("avg_delivery_time_min"),
-    ).orderBy(F.col("_pos"), F.col("multiple_deliveries"))
+        "_pos",
+    ).orderBy("_pos", "multiple_deliveries").drop("_pos")
 
 
 def complete_delay_domain(orders: DataFrame, levels: list[str] = TRAFFIC_LEVELS) -> DataFrame:
-    """Delivered count and mean time for every declared traffic level x observed stacking.
-
-    The domain is generated from the distinct stacked-delivery values (a
-    handful of rows) by exploding the declared level list, then the delivered
-    aggregate is left-joined onto it so empty cells report 0 and NULL.
-    """
-    return finish_complete_delay_domain(delay_cells(orders, DELAY_KEYS), stack_values(orders), levels)
+    """Delivered count and mean time for every declared traffic level x observed stacking, from one scan."""
+    return finish_complete_delay_domain(orders.groupBy(*DELAY_KEYS).agg(*order_measures()), levels)
 
 
 COMPLETE_DELAY_DOMAIN_SQL = f"""
@@ -423,48 +422,50 @@ FROM delivery_orders GROUP BY {d}"""
 )
 
 
-BLOCK_DIMENSIONS = ["road_traffic_density", "weather_conditions", "festival"]
+# The listed values of each block, in order; None lists every stored value in code-point order.
+BLOCK_DOMAINS = {
+    "road_traffic_density": TRAFFIC_LEVELS,
+    "weather_conditions": None,
+    "festival": FESTIVAL_VALUES,
+}
 
 
-def finish_segment_blocks(cells: DataFrame) -> DataFrame:
-    """Segment cells (dimension, segment_value, total and cancelled orders) over the declared lists."""
-    declared = [
-        (1, "road_traffic_density", i + 1, v) for i, v in enumerate(TRAFFIC_LEVELS)
-    ] + [(3, "festival", i + 1, v) for i, v in enumerate(FESTIVAL_VALUES)]
-    fixed = cells.sparkSession.createDataFrame(
-        declared, "block int, dimension string, position int, segment_value string"
+def finish_segment_blocks(cells: DataFrame, domains: dict[str, list[str] | None] = BLOCK_DOMAINS) -> DataFrame:
+    """Segment cells (dimension, segment_value, total and cancelled orders) over the listed values."""
+    listed = cells.sparkSession.createDataFrame(
+        [(d, v) for d, values in domains.items() for v in values or []],
+        "dimension string, segment_value string",
     )
-    weather = cells.where(
-        (F.col("dimension") == "weather_conditions") & F.col("segment_value").isNotNull()
-    ).select(
-        F.lit(2).alias("block"),
-        "dimension",
-        F.row_number().over(Window.orderBy("segment_value")).cast("int").alias("position"),
-        "segment_value",
-    )
-    domain = fixed.unionByName(weather)
-    measures = cells.select("dimension", "segment_value", "total_orders", "cancelled_orders")
-    joined = complete_domain(
-        domain, measures, ["dimension", "segment_value"], ["total_orders", "cancelled_orders"]
+    stored = cells.where(F.col("segment_value").isNotNull())
+    rows = complete_domain(listed, stored, ["dimension", "segment_value"], ["total_orders", "cancelled_orders"])
+    by_value = F.row_number().over(Window.partitionBy("dimension").orderBy("segment_value"))
+    places = [
+        F.when(F.col("dimension") == d, by_value if values is None else domain_position("segment_value", values))
+        for d, values in domains.items()
+    ]
+    return (
+        rows.withColumn("position", F.coalesce(*places).cast("int"))
+        .where(F.col("position") > 0)
+        .select(
+            "dimension",
+            "position",
+            "segment_value",
+            F.col("total_orders").cast("bigint").alias("total_orders"),
+            F.col("cancelled_orders").cast("bigint").alias("cancelled_orders"),
+            rate_pct("cancelled_orders", "total_orders").alias("cancellation_rate_pct"),
+        )
+        .orderBy(domain_position("dimension", list(domains)), "position")
     )
-    return joined.select(
-        "dimension",
-        "position",
-        "segment_value",
-        F.col("total_orders").cast("bigint").alias("total_orders"),
-        F.col("cancelled_orders").cast("bigint").alias("cancelled_orders"),
-        rate_pct("cancelled_orders", "total_orders").alias("cancellation_rate_pct"),
-    ).orderBy(F.col("block"), F.col("position"))
 
 
-def rca_segment_blocks(orders: DataFrame) -> DataFrame:
-    """Cancellation figures over declared value lists for traffic, weather and festival.
+def rca_segment_blocks(orders: DataFrame, domains: dict[str, list[str] | None] = BLOCK_DOMAINS) -> DataFrame:
+    """Cancellation figures over listed values, by default of traffic, weather and festival.
 
     Traffic lists Low, Medium, High, Jam; weather every stored non-NULL value
     in code-point order; festival Yes, No.  Unseen listed values get zero
     counts and a NULL rate; values outside the lists are left out.
     """
-    return finish_segment_blocks(segment_cells(orders, BLOCK_DIMENSIONS))
+    return finish_segment_blocks(segment_cells(orders, list(domains)), domains)
 
 
 RCA_SEGMENT_BLOCKS_SQL = f"""
