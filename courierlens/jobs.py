@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courierlens.plans import bundle, distribution, ingest, kpis, operations, quality, rca, scoring
 from courierlens.schema import ORDER_COLUMNS
-from courierlens.sources import paths, sinks
+from courierlens.sources import order_table, paths, sinks
 from courierlens.sources.city_dim import load_city_dim as check_and_load_city_dim
 from courierlens.sources.tables import read_city_dim, read_csv_lines, read_orders
 
@@ -267,11 +267,10 @@ def file_load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_order_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest every arrived file into a fresh store; return the committed good rows."""
-    run = paths.run_folder(spark, "ingest_order_files")
-    store, quarantine, ledger = f"{run}/orders", f"{run}/quarantine", f"{run}/ledger"
-    ingest.ingest_order_files(read_csv_lines(spark, folder), store, quarantine, ledger)
-    return ingest.read_ingested(spark, store, ledger).drop("ingest_batch")
+    """Load every arrived file into a new order table; return its rows with their line numbers."""
+    table = f"{paths.run_folder(spark, 'ingest_order_files')}/orders"
+    ingest.ingest_order_files(read_csv_lines(spark, folder), table)
+    return ingest.read_ingested(spark, table)
 
 
 def upsert_order_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,7 +280,7 @@ def upsert_order_files(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{run}/orders"
     ingest.create_monthly_table(read_orders(spark, folder), table)
     ingest.upsert_touched_months(table, read_csv_lines(spark, folder), f"{run}/quarantine")
-    return ingest.read_monthly_table(spark, table).select(*ORDER_COLUMNS)
+    return order_table.read_stored_orders(spark, table).select(*ORDER_COLUMNS)
 
 
 def upsert_order_files_versioned(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,8 +294,8 @@ def upsert_order_files_versioned(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{paths.run_folder(spark, 'store_orders_by_month')}/orders"
-    sinks.store_orders_by_month(read_orders(spark, folder), path)
-    return sinks.read_stored_orders(spark, path)
+    order_table.store_orders_by_month(read_orders(spark, folder), path)
+    return order_table.read_stored_orders(spark, path)
 
 
 def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from courierlens.functions.columns import empty_to_null, hour_of_day, month_key
 from courierlens.functions.measures import ADDITIVE_MEASURES, order_measures
 from courierlens.plans import kpis, rca
 from courierlens.schema import CANCELLED, DELIVERED
+from courierlens.sources import paths
 from courierlens.sources.sinks import write_single_csv
 
 SEGMENTS = rca.SEGMENT_DIMENSIONS
@@ -135,11 +136,11 @@ def report_bundle(orders: DataFrame, city_dim: DataFrame) -> dict[str, DataFrame
     return finish_bundle(report_cells(orders), city_dim)
 
 
-def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "csv") -> list[tuple[str, int]]:
-    """Materialise every table, then overwrite one folder per table.
+def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "csv") -> list[tuple[str, int]]:
+    """Materialise every table, then write each to its own sub-folder of the new ``folder``.
 
-    All tables are computed and counted before the first write, so a failure
-    while computing leaves the previous tables in place.
+    The folder is marked as complete only after the last write, so readers that look
+    for the newest complete version see all tables of one run or none.
     """
     cached = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
     try:
@@ -151,11 +152,12 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "csv") -
         by_name = {r["name"]: r["rows"] for r in reduce(DataFrame.unionByName, tallies).collect()}
         counts = [(name, by_name[name]) for name in cached]
         for name, df in cached.items():
-            path = f"{out_dir.rstrip('/')}/{name}"
+            path = f"{folder}/{name}"
             if fmt == "csv":
                 write_single_csv(df, path)
             else:
-                df.coalesce(1).write.mode("overwrite").parquet(path)
+                df.coalesce(1).write.parquet(path)
+        paths.mark_complete(df.sparkSession, folder)
         return counts
     finally:
         for df in cached.values():
@@ -163,13 +165,13 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "csv") -
 
 
 def write_report_bundle(orders: DataFrame, city_dim: DataFrame, out_dir: str) -> DataFrame:
-    """Overwrite the seven saved reports as one single-file CSV folder each.
+    """Save the seven reports as a new version under ``out_dir``, one single-file CSV folder each.
 
     Returns one (report, rows) row per written report.
     """
     cells = report_cells(orders).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = write_tables(finish_bundle(cells, city_dim), out_dir, "csv")
+        counts = write_tables(finish_bundle(cells, city_dim), paths.new_version(out_dir), "csv")
     finally:
         cells.unpersist()
     return orders.sparkSession.createDataFrame(counts, "report string, rows bigint")
@@ -271,14 +273,14 @@ def dashboard_tables(orders: DataFrame, city_dim: DataFrame) -> dict[str, DataFr
 
 
 def build_dashboard_tables(orders: DataFrame, city_dim: DataFrame, out_dir: str) -> DataFrame:
-    """Write each dashboard table as Parquet, replacing earlier versions; (table_name, rows) rows.
+    """Write each dashboard table as Parquet in a new version under ``out_dir``; (table_name, rows) rows.
 
     All seven tables are finished from one persisted table of report cells,
     so the orders are scanned and shuffled once.
     """
     cells = report_cells(orders, with_stacks=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = write_tables(finish_dashboard_tables(cells, city_dim), out_dir, "parquet")
+        counts = write_tables(finish_dashboard_tables(cells, city_dim), paths.new_version(out_dir), "parquet")
     finally:
         cells.unpersist()
     return orders.sparkSession.createDataFrame(counts, "table_name string, rows bigint")

@@ -1,111 +1,71 @@
 """Ingest, monitor and merge arrived order files.
 
-Ingest is restart-safe by a commit ledger: each run writes its good rows and
-quarantined lines under a new ``ingest_batch`` partition, and only then
-appends the run's file names to the ledger.  Readers see only batches named
-in the ledger, so a run that stops half-way leaves nothing visible, and its
-files are picked up again by the next run: no file is skipped or repeated.
+Ingest is restart-safe: each run adds its good rows to the stored order table as a
+new version, together with the names of its files and its quarantined lines.  All
+of it becomes visible in one step, when the version's manifest is complete.  A run
+that stops half-way leaves nothing visible, and its files are picked up again by
+the next run: no file is skipped or repeated.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from courierlens.functions.columns import month_key
 from courierlens.operators.dedupe import pick_per_key
 from courierlens.operators.lookup import lookup_join
-from courierlens.schema import EXTRACT_FIELDS, ORDER_COLUMNS, ORDER_SCHEMA
-from courierlens.sources import paths
+from courierlens.schema import EXTRACT_COLUMNS, ORDER_COLUMNS
+from courierlens.sources import order_table, paths
 from courierlens.sources.csv_lines import FIELD_COUNT, bad_lines, good_rows, judge_lines
-from courierlens.sources.sinks import write_month_partitions
-
-GOOD_SCHEMA = T.StructType(
-    [T.StructField(n, t, True) for n, t in EXTRACT_FIELDS]
-    + [
-        T.StructField("source_file", T.StringType(), True),
-        T.StructField("line_no", T.LongType(), True),
-        T.StructField("loaded_at", T.TimestampNTZType(), True),
-        T.StructField("ingest_batch", T.StringType(), True),
-    ]
-)
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("source_file", T.StringType(), True),
-        T.StructField("line_no", T.LongType(), True),
-        T.StructField("line", T.StringType(), True),
-        T.StructField("reason", T.StringType(), True),
-        T.StructField("ingest_batch", T.StringType(), True),
-    ]
-)
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("source_file", T.StringType(), True),
-        T.StructField("ingest_batch", T.StringType(), True),
-    ]
-)
-
-
-def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    if not paths.exists(spark, ledger_path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-
-
-def _committed(spark: SparkSession, table_path: str, schema: T.StructType, ledger_path: str) -> DataFrame:
-    if not paths.exists(spark, table_path):
-        return spark.createDataFrame([], schema)
-    table = spark.read.schema(schema).parquet(table_path)
-    batches = read_ledger(spark, ledger_path).select("ingest_batch").distinct()
-    return lookup_join(table, batches, "ingest_batch", "left_semi")
-
-
-def read_ingested(spark: SparkSession, store_path: str, ledger_path: str) -> DataFrame:
-    """Good rows of every committed ingest batch."""
-    return _committed(spark, store_path, GOOD_SCHEMA, ledger_path)
-
-
-def read_quarantine(spark: SparkSession, quarantine_path: str, ledger_path: str) -> DataFrame:
-    """Quarantined lines of every committed ingest batch."""
-    return _committed(spark, quarantine_path, QUARANTINE_SCHEMA, ledger_path)
-
-
-def ingest_order_files(
-    lines: DataFrame, store_path: str, quarantine_path: str, ledger_path: str
-) -> str | None:
-    """Append the good rows of files not yet ingested and quarantine their bad lines.
-
-    Returns the new batch id, or None when every file was already ingested.
-    The judged lines are persisted so the two writes share one parse.
+
+QUARANTINE_COLUMNS = "source_file string, line_no bigint, line string, reason string"
+
+
+def _published(spark: SparkSession, table: str, part: str, columns: str) -> DataFrame:
+    """A side table (``files`` or ``quarantine``) of every published version."""
+    own = set(paths.list_children(spark, f"{table}/{part}"))
+    folders = [f"{table}/{part}/{v}" for v in order_table.published_versions(spark, table) if v in own]
+    return spark.read.schema(columns).parquet(*folders) if folders else spark.createDataFrame([], columns)
+
+
+def read_loaded_files(spark: SparkSession, table: str) -> DataFrame:
+    """Names of the order files whose rows are in the table."""
+    return _published(spark, table, "files", "source_file string")
+
+
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Lines of the loaded files that could not be read as an order."""
+    return _published(spark, table, "quarantine", QUARANTINE_COLUMNS)
+
+
+def read_ingested(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of the stored table that came from order files, with their line number."""
+    rows = order_table.read_folders(spark, table, order_table.current_folders(spark, table))
+    return rows.where(F.col("line_no").isNotNull()).select(*EXTRACT_COLUMNS, "source_file", "line_no", "loaded_at")
+
+
+def ingest_order_files(lines: DataFrame, table: str) -> str | None:
+    """Add the good rows of files not yet loaded to the stored order table, and quarantine their bad lines.
+
+    Returns the new version, or None when every file was loaded before.  The judged
+    lines are persisted so that the writes share one parse.
     """
     spark = lines.sparkSession
-    done = read_ledger(spark, ledger_path).select("source_file").distinct()
-    new = lookup_join(lines, done, "source_file", "left_anti")
+    new = lookup_join(lines, read_loaded_files(spark, table).distinct(), "source_file", "left_anti")
     files = new.select("source_file").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    judged = judge_lines(new).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if files.limit(1).count() == 0:
             return None
-        batch = uuid.uuid4().hex
-        judged = judge_lines(new).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            tag = F.lit(batch).alias("ingest_batch")
-            good_rows(judged).select("*", tag).write.mode("append").partitionBy(
-                "ingest_batch"
-            ).parquet(store_path)
-            bad_lines(judged).select("*", tag).write.mode("append").partitionBy(
-                "ingest_batch"
-            ).parquet(quarantine_path)
-        finally:
-            judged.unpersist()
-        files.select("source_file", F.lit(batch).alias("ingest_batch")).write.mode(
-            "append"
-        ).parquet(ledger_path)
-        return batch
+        version = paths.new_version_name()
+        files.write.parquet(f"{table}/files/{version}")
+        bad_lines(judged).write.parquet(f"{table}/quarantine/{version}")
+        order_table.publish(good_rows(judged), table, version, order_table.current_folders(spark, table))
+        return version
     finally:
+        judged.unpersist()
         files.unpersist()
 
 
@@ -157,9 +117,8 @@ def upsert_order_files(
     """
     judged = judge_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad_lines(judged).write.mode("overwrite").parquet(quarantine_path)
-        version = paths.new_version_name()
-        target = f"{table_root.rstrip('/')}/{version}"
+        bad_lines(judged).write.parquet(quarantine_path)
+        target = paths.new_version(table_root)
         merge_latest(stored, good_rows(judged)).write.parquet(target)
         return target
     finally:
@@ -168,60 +127,15 @@ def upsert_order_files(
 
 def read_current_version(spark: SparkSession, table_root: str) -> DataFrame:
     """The newest version folder under ``table_root`` that finished writing."""
-    versions = [
-        v
-        for v in paths.list_children(spark, table_root)
-        if v.startswith("version=") and paths.exists(spark, f"{table_root}/{v}/_SUCCESS")
-    ]
-    if not versions:
-        raise FileNotFoundError(f"no complete version under {table_root}")
-    return spark.read.parquet(f"{table_root.rstrip('/')}/{versions[-1]}").select(*ORDER_COLUMNS)
-
-
-def _publish(table: str, version: str, rows: DataFrame, kept: list[str]) -> None:
-    """Write rows as month folders of a new version, then name all current folders in a manifest."""
-    spark = rows.sparkSession
-    write_month_partitions(rows, f"{table}/data/{version}")
-    written = [f for f in paths.list_children(spark, f"{table}/data/{version}") if f.startswith("month=")]
-    current = kept + [f"{version}/{folder}" for folder in written]
-    spark.createDataFrame([(f,) for f in current], "folder string").coalesce(1).write.parquet(
-        f"{table}/manifest/{version}"
-    )
-
-
-def _current_folders(spark: SparkSession, table: str) -> list[str]:
-    """Month folders (version/month=...) named by the newest complete manifest."""
-    complete = [
-        v for v in paths.list_children(spark, f"{table}/manifest")
-        if paths.exists(spark, f"{table}/manifest/{v}/_SUCCESS")
-    ]
-    if not complete:
-        raise FileNotFoundError(f"no complete version under {table}")
-    manifest = spark.read.schema("folder string").parquet(f"{table}/manifest/{complete[-1]}")
-    return [r["folder"] for r in manifest.collect()]
-
-
-def _read_folders(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], ORDER_SCHEMA)
-    return spark.read.schema(ORDER_SCHEMA).parquet(*(f"{table}/data/{f}" for f in folders))
+    return spark.read.parquet(paths.newest_version(spark, table_root)).select(*ORDER_COLUMNS)
 
 
 def create_monthly_table(stored: DataFrame, table: str) -> None:
-    """Start a month-partitioned order table holding one latest row per order id.
-
-    A manifest names the current folder of every month, so a later version replaces
-    some months, or drops one that became empty, in one step.
-    """
+    """Start a stored order table that holds one row per order id, the latest."""
     latest = pick_per_key(
         stored, "order_id", ["loaded_at", "source_file"], latest=True, columns=ORDER_COLUMNS
     )
-    _publish(table, paths.new_version_name(), latest, [])
-
-
-def read_monthly_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current rows of a table made by ``create_monthly_table``, with their month."""
-    return _read_folders(spark, table, _current_folders(spark, table)).withColumn("month", month_key())
+    order_table.store_orders_by_month(latest, table)
 
 
 def touched_months(table: DataFrame, arrived: DataFrame) -> list:
@@ -250,20 +164,22 @@ def upsert_touched_months(table: str, lines: DataFrame, quarantine_path: str) ->
     spark = lines.sparkSession
     judged = judge_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad_lines(judged).write.mode("overwrite").parquet(quarantine_path)
+        bad_lines(judged).write.parquet(quarantine_path)
         arrived = good_rows(judged).select(*ORDER_COLUMNS, "line_no").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            months = touched_months(read_monthly_table(spark, table), arrived)
+            months = touched_months(order_table.read_stored_orders(spark, table), arrived)
             if not months:
                 return []
             names = {"month=" + (m if m is not None else "__HIVE_DEFAULT_PARTITION__") for m in months}
-            folders = _current_folders(spark, table)
+            folders = order_table.current_folders(spark, table)
             touched = [f for f in folders if f.rsplit("/", 1)[-1] in names]
-            current = _read_folders(spark, table, touched).select(
+            current = order_table.read_folders(spark, table, touched).select(
                 *ORDER_COLUMNS, F.lit(None).cast("bigint").alias("line_no")
             )
             merged = merge_latest(current, arrived)
-            _publish(table, paths.new_version_name(), merged, [f for f in folders if f not in touched])
+            order_table.publish(
+                merged, table, paths.new_version_name(), [f for f in folders if f not in touched]
+            )
             return months
         finally:
             arrived.unpersist()

@@ -51,6 +51,41 @@ def new_version_name() -> str:
     return "version=" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
 
 
+def new_version(path: str) -> str:
+    """A fresh folder for a new version of the output at ``path``.
+
+    Replacing an output means writing a newer version: no file of another run is removed.
+    """
+    return f"{path.rstrip('/')}/{new_version_name()}"
+
+
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The newest complete version folder under ``path``."""
+    for version in reversed(list_children(spark, path)):
+        if version.startswith("version=") and exists(spark, f"{path}/{version}/_SUCCESS"):
+            return f"{path.rstrip('/')}/{version}"
+    raise FileNotFoundError(f"no complete version under {path}")
+
+
+def newest_batches(spark: SparkSession, path: str) -> list[str]:
+    """The newest complete version folder of each ``batch=`` folder under ``path``."""
+    fs, pattern = _fs(spark, f"{path}/batch=*/version=*/_SUCCESS")
+    complete = sorted(str(status.getPath().getParent()) for status in fs.globStatus(pattern) or [])
+    return list({folder.rsplit("/", 1)[0]: folder for folder in complete}.values())
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark a folder of several tables as complete, as Spark does for a single one."""
+    fs, marker = _fs(spark, f"{folder}/_SUCCESS")
+    fs.create(marker).close()
+
+
+def keep_newest(spark: SparkSession, written: list[str], count: int = 2) -> None:
+    """Remove all but the last folders of ``written``, a list of folders that this run wrote."""
+    while len(written) > count:
+        remove_own_folder(spark, written.pop(0))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder recursively.
 

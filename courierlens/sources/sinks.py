@@ -1,4 +1,4 @@
-"""Writers for the stored order table, the CSV extract and report files."""
+"""Writers and readers of the CSV extract and of report files."""
 
 from __future__ import annotations
 
@@ -6,42 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courierlens.functions.columns import month_key
-from courierlens.schema import EXTRACT_COLUMNS, EXTRACT_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
-
-STORED_SCHEMA = T.StructType(ORDER_SCHEMA.fields + [T.StructField("month", T.StringType(), True)])
-
-
-def store_orders_by_month(orders: DataFrame, path: str, files_per_month: int | None = None) -> None:
-    """Replace the table at ``path`` with the orders laid out in one folder per order month.
-
-    Rows are range-partitioned on (month, city, order_date), so tasks stay
-    balanced even when one month or city is hot, each task writes into few
-    month folders, and files hold sorted city ranges whose Parquet min/max
-    statistics let reads by city skip files.  Rows without an order_date go
-    to the default partition folder and read back with a NULL month.
-    """
-    write_month_partitions(orders, path, files_per_month=files_per_month)
-
-
-def write_month_partitions(
-    orders: DataFrame, path: str, files_per_month: int | None = None
-) -> None:
-    """Write orders in the month layout of ``store_orders_by_month``."""
-    spark = orders.sparkSession
-    parts = files_per_month or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = orders.select(*ORDER_COLUMNS, month_key().alias("month"))
-    # The id comes last so that even one busy day of a city can be split.
-    laid_out = keyed.repartitionByRange(parts, "month", "city", "order_date", "order_id").sortWithinPartitions(
-        "month", "city", "order_date"
-    )
-    laid_out.write.mode("overwrite").partitionBy("month").parquet(path)
-
-
-def read_stored_orders(spark: SparkSession, path: str) -> DataFrame:
-    """The month-partitioned order table; month and city filters prune folders and files."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*STORED_SCHEMA.names)
-
+from courierlens.schema import EXTRACT_COLUMNS, EXTRACT_SCHEMA
 
 # CSV dialect of the order extract: header line, comma separator, double quotes
 # with doubled inner quotes, NULL as an empty field, ISO dates.
@@ -75,10 +40,10 @@ def export_orders_csv(orders: DataFrame, path: str) -> None:
 
     The global sort is a range-partitioned sort, so part files are in order
     and each is sorted.  NULL is an empty field and empty text is written as
-    a quoted empty field, so both read back as they were.
+    a quoted empty field, so both read back as they were.  ``path`` must be new.
     """
     order = [F.col(c).asc_nulls_last() for c in ("order_date", "order_time", "order_id")]
-    orders.select(*EXTRACT_COLUMNS).orderBy(*order).write.mode("overwrite").options(
+    orders.select(*EXTRACT_COLUMNS).orderBy(*order).write.options(
         **CSV_WRITE_OPTIONS
     ).csv(path)
 
@@ -110,14 +75,11 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_single_csv(df: DataFrame, path: str, order_by: list | None = None) -> None:
-    """Overwrite ``path`` with one CSV file holding a small report, header included."""
+    """Write a small report as one CSV file, header included, in the new folder ``path``."""
     out = df.coalesce(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-STORE_ORDERS_BY_MONTH_SQL = (
-    "SELECT " + ", ".join(ORDER_COLUMNS) + ", strftime(order_date, '%Y-%m') AS month FROM delivery_orders"
-)
 EXPORT_ORDERS_CSV_SQL = "SELECT " + ", ".join(EXTRACT_COLUMNS) + " FROM delivery_orders"

@@ -3,7 +3,7 @@
 A streamed report keeps only additive counts and sums as streaming state
 (one row per group, never per order), emits the complete state after each
 micro-batch, and finishes rates, ranks and growth in ``foreachBatch``,
-overwriting its output.  Progress and state live in the checkpoint folder,
+publishing a new version of its output.  Progress and state live in the checkpoint folder,
 so a restarted query resumes where it stopped without losing or repeating
 rows.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from courierlens.schema import CSV_LINES_SCHEMA, ORDER_SCHEMA
+from courierlens.sources import paths
 
 
 def order_row_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,10 +51,22 @@ def complete_report(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode and overwrite ``finish(state)`` after each batch."""
+    """Run a streaming aggregate in complete mode and publish ``finish(state)`` after each batch.
+
+    ``read_report`` returns the newest version; of its own versions a run keeps the last two.
+    """
+    written: list[str] = []
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        finish(state).write.mode("overwrite").parquet(out_path)
+        folder = paths.new_version(out_path)
+        finish(state).write.parquet(folder)
+        written.append(folder)
+        paths.keep_newest(state.sparkSession, written)
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
     return start(writer, checkpoint, available_now)
+
+
+def read_report(spark: SparkSession, out_path: str) -> DataFrame:
+    """The report as of the last finished micro-batch."""
+    return spark.read.parquet(paths.newest_version(spark, out_path))

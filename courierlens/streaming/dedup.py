@@ -9,8 +9,8 @@ batch is emitted with its state, and ``foreachBatch`` keeps just the ids
 whose first and latest batch times agree: the ids new in this batch, each
 with its least row.  Everything runs as JVM aggregates with partial
 aggregation, so many copies of one id collapse inside each task.  Each batch
-writes its own ``batch=<id>`` folder, rewritten if the batch is replayed, so
-a restart never emits an id twice.
+writes its own ``batch=<id>`` folder, and readers take the newest version of it
+if the batch was replayed, so a restart never emits an id twice.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courierlens.schema import ORDER_COLUMNS, ORDER_SCHEMA
+from courierlens.sources import paths
 from courierlens.streaming.common import start
 
 
@@ -51,7 +52,7 @@ def stream_dedup_orders(
     """Append each order id's first arrival under ``out_path`` (one folder per micro-batch)."""
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        new_arrivals(state).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        new_arrivals(state).write.parquet(paths.new_version(f"{out_path}/batch={batch_id}"))
 
     writer = first_arrival_state(orders).writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, available_now)
@@ -59,4 +60,4 @@ def stream_dedup_orders(
 
 def read_arrivals(spark: SparkSession, out_path: str) -> DataFrame:
     """Every first arrival emitted so far."""
-    return spark.read.schema(ORDER_SCHEMA).parquet(f"{out_path}/batch=*").select(*ORDER_COLUMNS)
+    return spark.read.schema(ORDER_SCHEMA).parquet(*paths.newest_batches(spark, out_path)).select(*ORDER_COLUMNS)

@@ -3,13 +3,13 @@
 State is the table of additive report cells (one row per report group).
 Batch ``n`` reads the state of batch ``n - 1`` (or the cells of the stored
 orders for the first batch), adds the cells of the batch's good rows and
-writes the result as state ``n``; then the bundle is finished from it and
-overwritten.  A replayed batch recomputes the same state from the same
+writes the result as state ``n``; then a new version of the bundle is finished
+from it.  A replayed batch recomputes the same state from the same
 predecessor, so a restart neither skips nor double-counts a file.
 
 Batch ``n`` starts only after batch ``n - 1`` has committed, so from then on
-no replay can need state ``n - 2``; the query removes it when it wrote that
-state itself, keeping two state folders at any time.
+no replay can need state ``n - 2``; the query removes it when it made that
+folder itself, keeping two state folders and two bundles at any time.
 """
 
 from __future__ import annotations
@@ -42,38 +42,38 @@ def refresh_reports(
 ) -> StreamingQuery:
     """Start the refresh over a stream of order-file lines; returns the running query."""
     base = f"{state_dir}/base"
-    if not paths.exists(spark, f"{base}/_SUCCESS"):
-        report_cells(stored_orders).write.mode("overwrite").parquet(base)
-    written: set[int] = set()
+    if not any(paths.exists(spark, f"{base}/{v}/_SUCCESS") for v in paths.list_children(spark, base)):
+        report_cells(stored_orders).write.parquet(paths.new_version(base))
+    states: list[str] = []
+    bundles: list[str] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
         judged = judge_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            bad_lines(judged).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+            bad_lines(judged).write.parquet(paths.new_version(f"{quarantine_dir}/batch={batch_id}"))
             previous = base if batch_id == 0 else _state_path(state_dir, batch_id - 1)
-            if not paths.exists(spark, f"{previous}/_SUCCESS"):
-                raise FileNotFoundError(f"the state before batch {batch_id} is missing: {previous}")
-            state = merge_cells(
-                spark.read.parquet(previous).unionByName(report_cells(good_rows(judged)))
-            )
-            target = _state_path(state_dir, batch_id)
-            state.write.mode("overwrite").parquet(target)
-            written.add(batch_id)
+            # Without the state before, earlier files would vanish from the reports: this fails.
+            before = spark.read.parquet(paths.newest_version(spark, previous))
+            own = _state_path(state_dir, batch_id)
+            if not paths.exists(spark, own):
+                states.append(own)
+            target = paths.new_version(own)
+            merge_cells(before.unionByName(report_cells(good_rows(judged)))).write.parquet(target)
         finally:
             judged.unpersist()
-        write_tables(finish_bundle(spark.read.parquet(target), city_dim), out_dir, "csv")
-        superseded = batch_id - 2
-        if superseded in written:
-            paths.remove_own_folder(spark, _state_path(state_dir, superseded))
-            written.discard(superseded)
+        bundles.append(paths.new_version(out_dir))
+        write_tables(finish_bundle(spark.read.parquet(target), city_dim), bundles[-1], "csv")
+        paths.keep_newest(spark, states)
+        paths.keep_newest(spark, bundles)
 
     return start(lines.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def bundle_row_counts(spark: SparkSession, out_dir: str, reports: list[str]) -> DataFrame:
-    """(report, rows) for each report CSV folder under ``out_dir``."""
+    """(report, rows) for each report of the newest bundle under ``out_dir``."""
+    folder = paths.newest_version(spark, out_dir)
     counts = [
-        (name, spark.read.options(**CSV_READ_OPTIONS).csv(f"{out_dir}/{name}").count())
+        (name, spark.read.options(**CSV_READ_OPTIONS).csv(f"{folder}/{name}").count())
         for name in reports
     ]
     return spark.createDataFrame(counts, "report string, rows bigint")

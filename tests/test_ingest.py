@@ -8,11 +8,12 @@ from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import functions as F
 
-from courierlens.plans import ingest
+from courierlens.plans import ingest, kpis
 from courierlens.schema import EXTRACT_FIELDS, ORDER_COLUMNS
-from courierlens.sources import sinks
+from courierlens.sources import order_table, paths
 from courierlens.sources.csv_lines import bad_lines, good_rows, judge_lines
 from courierlens.sources.tables import read_csv_lines, read_orders
+from tests.fixtures import order, orders_df
 
 LIMITS = {"smallint": (-32768, 32767)}
 
@@ -106,20 +107,44 @@ def test_ingest_is_once_per_file(spark, sf001, scratch):
     lines = read_csv_lines(spark, sf001)
     files = sorted(r.source_file for r in lines.select("source_file").distinct().collect())
     half = set(files[: len(files) // 2])
-    store, quarantine, ledger = f"{scratch}/orders", f"{scratch}/q", f"{scratch}/ledger"
+    table = f"{scratch}/orders"
     first = lines.where(F.col("source_file").isin(*half))
-    assert ingest.ingest_order_files(first, store, quarantine, ledger) is not None
-    # A run that stopped after writing rows but before its ledger commit stays invisible.
-    orphan = good_rows(judge_lines(lines.where(~F.col("source_file").isin(*half))))
-    orphan.withColumn("ingest_batch", F.lit("stopped-run")).write.mode("append").partitionBy(
-        "ingest_batch").parquet(store)
-    assert ingest.ingest_order_files(lines, store, quarantine, ledger) is not None
-    assert ingest.ingest_order_files(lines, store, quarantine, ledger) is None
-    stored = ingest.read_ingested(spark, store, ledger)
+    assert ingest.ingest_order_files(first, table) is not None
+    # A run that stopped after writing its rows but before its manifest stays invisible.
+    late = lines.where(~F.col("source_file").isin(*half))
+    stopped = paths.new_version_name()
+    late.select("source_file").distinct().write.parquet(f"{table}/files/{stopped}")
+    judged = judge_lines(late).persist()
+    bad_lines(judged).write.parquet(f"{table}/quarantine/{stopped}")
+    order_table.write_month_partitions(good_rows(judged), f"{table}/data/{stopped}")
+    assert ingest.ingest_order_files(lines, table) is not None
+    assert ingest.ingest_order_files(lines, table) is None
+    stored = ingest.read_ingested(spark, table)
     expected = good_rows(judge_lines(lines))
-    assert stored.drop("ingest_batch").exceptAll(expected).count() == 0
-    assert expected.exceptAll(stored.drop("ingest_batch")).count() == 0
-    assert ingest.read_quarantine(spark, quarantine, ledger).count() == bad_lines(judge_lines(lines)).count()
+    assert stored.columns == expected.columns
+    assert stored.exceptAll(expected).count() == 0
+    assert expected.exceptAll(stored).count() == 0
+    assert ingest.read_quarantine(spark, table).count() == bad_lines(judge_lines(lines)).count()
+
+
+def test_ingested_rows_reach_the_reports_of_the_stored_table(spark, scratch):
+    stored = orders_df(spark, [order(0), order(1, order_date=dt.date(2026, 4, 2))])
+    table = f"{scratch}/orders"
+    order_table.store_orders_by_month(stored, table)
+    # Two made-up order files of one order each.
+    tail = "12:00:00,Sunny,Low,1,Meal,scooter,0,No,5.00,50.00,UPI,Cancelled,Traffic Delay,"
+    lines = spark.createDataFrame(
+        [(f"inbox/{n}.csv", 2, f"ORD90000{n},P1,30,4.5,Arvapur,2026-04-0{n},{tail}") for n in (1, 2)],
+        "source_file string, line_no bigint, line string",
+    ).withColumn("file_arrived_at", F.lit(dt.datetime(2026, 4, 3)).cast("timestamp_ntz"))
+    ingest.ingest_order_files(lines.where("source_file = 'inbox/1.csv'"), table)
+    ingest.ingest_order_files(lines, table)
+    trend = kpis.monthly_trend(order_table.read_stored_orders(spark, table)).collect()
+    assert [(r.month, r.total_orders, r.cancelled_orders) for r in trend] == [("2026-03", 1, 0), ("2026-04", 3, 2)]
+    # Merging the small folders keeps the rows, and the files stay known.
+    order_table.store_orders_by_month(order_table.read_stored_orders(spark, table), table)
+    assert ingest.ingest_order_files(lines, table) is None
+    assert order_table.read_stored_orders(spark, table).count() == 4
 
 
 def test_file_load_summary_laws(spark, odd):
@@ -154,11 +179,11 @@ def test_upsert_of_touched_months_equals_full_merge(spark, odd, scratch):
     table = f"{scratch}/monthly"
     ingest.create_monthly_table(stored, table)
     # A copy in memory: the upsert replaces files this listing would point at.
-    listed = ingest.read_monthly_table(spark, table)
+    listed = order_table.read_stored_orders(spark, table)
     before = spark.createDataFrame(listed.collect(), listed.schema)
     months_before = {r.month for r in before.select("month").distinct().collect()}
     touched = ingest.upsert_touched_months(table, lines, f"{scratch}/q")
-    got = ingest.read_monthly_table(spark, table).select(*ORDER_COLUMNS)
+    got = order_table.read_stored_orders(spark, table).select(*ORDER_COLUMNS)
     full = ingest.merge_latest(stored, good_rows(judge_lines(lines)))
     assert got.count() == got.select("order_id").distinct().count()
     assert sorted(r.order_id for r in got.select("order_id").collect()) == sorted(
@@ -167,18 +192,16 @@ def test_upsert_of_touched_months_equals_full_merge(spark, odd, scratch):
     keys = ["order_id", "loaded_at", "source_file"]
     assert got.select(*keys).exceptAll(full.select(*keys)).count() == 0
     untouched = {m for m in months_before - set(touched) if m is not None}
-    kept = ingest.read_monthly_table(spark, table).where(F.col("month").isin(*untouched))
+    kept = order_table.read_stored_orders(spark, table).where(F.col("month").isin(*untouched))
     assert kept.exceptAll(before.where(F.col("month").isin(*untouched))).count() == 0
     got = spark.createDataFrame(got.collect(), got.schema)
     again = ingest.upsert_touched_months(table, lines, f"{scratch}/q2")
     assert sorted(again, key=str) == sorted(touched, key=str)
-    rerun = ingest.read_monthly_table(spark, table).select(*ORDER_COLUMNS)
+    rerun = order_table.read_stored_orders(spark, table).select(*ORDER_COLUMNS)
     assert rerun.exceptAll(got).count() == 0 and got.exceptAll(rerun).count() == 0
 
 
 def test_upsert_moves_a_corrected_order_and_leaves_other_months_alone(spark, scratch):
-    from tests.fixtures import order, orders_df
-
     loaded = dt.datetime(2026, 3, 5, 9, 0, 0)
     stored = orders_df(spark, [
         order(0, order_date=dt.date(2026, 3, 1), loaded_at=loaded),
@@ -187,7 +210,7 @@ def test_upsert_moves_a_corrected_order_and_leaves_other_months_alone(spark, scr
     ])
     table = f"{scratch}/t"
     ingest.create_monthly_table(stored, table)
-    may_files = {f for f in ingest.read_monthly_table(spark, table).inputFiles() if "month=2026-05" in f}
+    may_files = {f for f in order_table.read_stored_orders(spark, table).inputFiles() if "month=2026-05" in f}
     # A made-up arrived file: order 0 corrected to April and cancelled, plus a new order in April.
     header = ",".join(n for n, _ in EXTRACT_FIELDS)
     tail = "Sunny,Low,1,Meal,scooter,0,No,5.00,100.00,UPI"
@@ -201,19 +224,17 @@ def test_upsert_moves_a_corrected_order_and_leaves_other_months_alone(spark, scr
     ).withColumn("file_arrived_at", F.lit(dt.datetime(2026, 4, 3)).cast("timestamp_ntz"))
     touched = ingest.upsert_touched_months(table, lines, f"{scratch}/q")
     assert sorted(touched) == ["2026-03", "2026-04"]
-    got = {r.order_id: (r.month, r.order_status) for r in ingest.read_monthly_table(spark, table).collect()}
+    got = {r.order_id: (r.month, r.order_status) for r in order_table.read_stored_orders(spark, table).collect()}
     assert got == {
         "ORD100000": ("2026-04", "Cancelled"),
         "ORD100001": ("2026-03", "Delivered"),
         "ORD100002": ("2026-05", "Delivered"),
         "ORD100009": ("2026-04", "Delivered"),
     }
-    assert may_files and may_files <= set(ingest.read_monthly_table(spark, table).inputFiles())
+    assert may_files and may_files <= set(order_table.read_stored_orders(spark, table).inputFiles())
 
 
 def test_upsert_drops_a_month_that_a_correction_empties(spark, scratch):
-    from tests.fixtures import order, orders_df
-
     loaded = dt.datetime(2026, 3, 5, 9, 0, 0)
     stored = orders_df(spark, [
         order(0, order_date=dt.date(2026, 3, 1), loaded_at=loaded),
@@ -229,7 +250,7 @@ def test_upsert_drops_a_month_that_a_correction_empties(spark, scratch):
     ).withColumn("file_arrived_at", F.lit(dt.datetime(2026, 4, 3)).cast("timestamp_ntz"))
     touched = ingest.upsert_touched_months(table, lines, f"{scratch}/q")
     assert sorted(touched, key=str) == ["2026-03", "2026-04", None]
-    got = [(r.order_id, r.month) for r in ingest.read_monthly_table(spark, table).orderBy("order_id").collect()]
+    got = [(r.order_id, r.month) for r in order_table.read_stored_orders(spark, table).orderBy("order_id").collect()]
     assert got == [("ORD100000", "2026-04"), ("ORD100001", "2026-04")]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from courierlens.plans import bundle, kpis, rca
 from courierlens.schema import EXTRACT_COLUMNS, ORDER_COLUMNS
-from courierlens.sources import sinks
+from courierlens.sources import order_table, paths, sinks
 from courierlens.sources.city_dim import LookupError_, load_city_dim
 from courierlens.sources.tables import read_city_dim, read_orders
 from tests.fixtures import city_dim_df
@@ -16,12 +16,12 @@ from tests.helpers import rows
 def test_store_by_month_round_trip_and_overwrite(spark, odd, scratch):
     orders = read_orders(spark, odd)
     path = f"{scratch}/orders"
-    sinks.store_orders_by_month(orders, path)
-    sinks.store_orders_by_month(orders, path)
-    back = sinks.read_stored_orders(spark, path)
+    order_table.store_orders_by_month(orders, path)
+    order_table.store_orders_by_month(orders, path)
+    back = order_table.read_stored_orders(spark, path)
     assert back.count() == orders.count()
     assert back.drop("month").exceptAll(orders.select(*ORDER_COLUMNS)).count() == 0
-    folders = {d for d in os.listdir(path) if d.startswith("month=")}
+    folders = {d for d in os.listdir(paths.newest_version(spark, f"{path}/data")) if d.startswith("month=")}
     months = {r[0] for r in orders.select(F.date_format("order_date", "yyyy-MM")).distinct().collect()}
     assert folders == {f"month={m}" if m else "month=__HIVE_DEFAULT_PARTITION__" for m in months}
     plan = back.where((F.col("month") == "2026-03") & (F.col("city") == "Arvapur"))._jdf.queryExecution().executedPlan().toString()
@@ -58,6 +58,7 @@ def test_bundle_equals_reports(spark, sf001, scratch):
     orders, dim = read_orders(spark, sf001), read_city_dim(spark, sf001)
     out = f"{scratch}/reports"
     counts = {r.report: r.rows for r in bundle.write_report_bundle(orders, dim, out).collect()}
+    out = paths.newest_version(spark, out)
     direct = {
         "headline_kpis": kpis.headline_kpis(orders),
         "monthly_trend": kpis.monthly_trend(orders).drop("revenue_change_vs_prev_month"),
@@ -113,6 +114,7 @@ def test_dashboard_tables_equal_the_standalone_reports(spark, odd, scratch):
     orders, dim = read_orders(spark, odd), read_city_dim(spark, odd)
     out = f"{scratch}/d"
     bundle.build_dashboard_tables(orders, dim, out).collect()
+    out = paths.newest_version(spark, out)
     standalone = {
         "kpi_cards": kpis.kpi_cards(orders),
         "monthly_trend": kpis.monthly_trend(orders),
