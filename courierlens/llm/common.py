@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -76,16 +77,21 @@ def id_remainder(modulus: int, id_col: str = "doc_id") -> Column:
 MAX_TRAINING_BYTES = 1_000_000
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> list[tuple[str | None, object]]:
+def training_texts(
+    docs: DataFrame, labels: DataFrame, label: str, rows: int, values: tuple = ()
+) -> list[tuple[str | None, object]]:
     """Texts with labels for training on the driver: at most ``rows``, chosen by a hash of the id.
 
     ``labels`` has doc_id and the label column; a repeated id takes its greatest label.
+    With ``values``, up to ``rows`` texts of each of these labels are chosen, so that a
+    rare label isn't crowded out.
     """
-    chosen = (
+    known = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
         .groupBy("doc_id").agg(F.max(label).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
+    parts = [known.where(F.col("label") == value) for value in values] or [known]
+    chosen = reduce(DataFrame.union, [part.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for part in parts])
     texts = texts_of(docs).where(F.octet_length("text") <= MAX_TRAINING_BYTES).dropDuplicates(["doc_id"])
     found = texts.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
     return [(row["text"], row["label"]) for row in found.select("text", "label").collect()]

@@ -41,7 +41,7 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Labelled texts that a model is trained on, at most.
+# Labelled texts that a model is trained on, at most; for toxicity, of either class.
 TRAINING_ROWS = 5_000
 
 
@@ -54,7 +54,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every text; a fifth of the ids is held out from training."""
     docs = documents(spark, folder)
     labels = read_table(spark, folder, "labels").where(~_held_out(5, 0))
-    model = toxicity.fit(training_texts(docs, labels, "toxic", TRAINING_ROWS))
+    share = labels.agg(F.avg("toxic")).first()[0]
+    model = toxicity.fit(training_texts(docs, labels, "toxic", TRAINING_ROWS, values=(0, 1)), share)
     return toxicity.toxicity(docs, model).select(
         "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

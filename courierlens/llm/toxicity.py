@@ -1,7 +1,8 @@
 """Toxic texts found by compression distance.
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text.  Both
-hold the same frequent words; in front of them stand the words typical of one class.
+hold the same frequent words; in front of them stand the words typical of one class
+and, since languages with many endings make each whole word rare, typical beginnings.
 Every text is cut into short windows, and each window is compressed with either
 dictionary.  A window that gets shorter with the toxic dictionary holds toxic words.
 The gains of a text's windows are turned into a score by thresholds that are
@@ -24,7 +25,11 @@ from pyspark.sql import DataFrame
 
 from courierlens.llm.common import map_texts, texts_of
 
-WINDOW_BYTES = 64
+WINDOW_BYTES = 32
+
+# Stands at the end of both dictionaries and in front of every window.  zstandard stores
+# a block as it is when little can be saved, and a single toxic word saves little.
+KNOWN = bytes(range(1, 32))
 
 
 @dataclass(frozen=True)
@@ -36,31 +41,56 @@ class CompressionModel:
     weights: tuple[float, ...]
 
 
+def _beginnings(word: bytes) -> Iterable[bytes]:
+    """The word, and its first 4 to 23 bytes where it goes on after them."""
+    return (word[:size] for size in (*range(4, min(len(word), 24)), len(word)))
+
+
+def _typical(counts: tuple[Counter, Counter], total: list[int], own: int) -> list[bytes]:
+    """What is at least five times as frequent in class ``own`` as in the other, beyond
+    chance (a log-likelihood ratio over 25); the surest and then the longest first."""
+    ranked = []
+    for word, n in counts[own].items():
+        other = counts[1 - own][word]
+        expected = (n + other) * total[own] / sum(total)
+        if len(word) < 4 or n < 5 or n * (total[1 - own] + 1) < 5 * (other + 0.5) * total[own]:
+            continue
+        ratio = n * np.log(n / expected) + (other * np.log(other / (n + other - expected)) if other else 0)
+        if 2 * ratio > 25:
+            ranked.append((-ratio, -len(word), word))
+    return [word for _, _, word in sorted(ranked)]
+
+
+def _apart(words: list[bytes]) -> list[bytes]:
+    """The words without those that begin an earlier one or begin with it."""
+    taken: set[bytes] = set()
+    begun: set[bytes] = set()
+    for word in words:
+        if word not in begun and taken.isdisjoint(_beginnings(word)):
+            taken.add(word)
+            begun.update(_beginnings(word))
+    return [word for word in words if word in taken]
+
+
 def typical_words(texts: Iterable[tuple[str | None, int]], shared: int = 300) -> tuple[list[bytes], list[bytes], list[bytes]]:
-    """Words typical of ordinary texts, of toxic texts, and the most frequent other words.
+    """Beginnings and words typical of ordinary texts, of toxic texts, and the most frequent other words.
 
     A word counts once for each different word before it, so that copies of a text
-    don't make its words typical.  Typical words are at least five times as frequent
-    in their class as in the other, beyond chance (a log-likelihood ratio over 25).
+    don't make its words typical.  A beginning counts as often as all its words.
     """
     pairs: tuple[set, set] = (set(), set())
+    seen: dict[bytes, bytes] = {}
     for text, toxic in texts:
-        words = (text or "").lower().encode().split()
+        words = [seen.setdefault(word, word) for word in (text or "").lower().encode().split()]
         pairs[toxic].update(zip([b"", *words], words))
-    counts = [Counter(word for _, word in found) for found in pairs]
     total = [len(found) for found in pairs]
-    typical = []
-    for own in (0, 1):
-        ranked = []
-        for word, n in counts[own].items():
-            other = counts[1 - own][word]
-            expected = (n + other) * total[own] / sum(total)
-            if len(word) < 4 or n < 5 or n * (total[1 - own] + 1) < 5 * (other + 0.5) * total[own]:
-                continue
-            ratio = n * np.log(n / expected) + (other * np.log(other / (n + other - expected)) if other else 0)
-            if 2 * ratio > 25:
-                ranked.append((-ratio, word))
-        typical.append([word for _, word in sorted(ranked)])
+    counts = tuple(Counter(word for _, word in found) for found in pairs)
+    begun = (Counter(), Counter())
+    for count, words in zip(begun, counts):
+        for word, n in words.items():
+            for start in _beginnings(word):
+                count[start] += n
+    typical = [list(dict.fromkeys(_apart(_typical(begun, total, own)) + _typical(counts, total, own))) for own in (0, 1)]
     frequent = sorted((counts[0] + counts[1]).items(), key=lambda item: (-item[1], item[0]))
     own = {word for words in typical for word in words}
     return typical[0], typical[1], [word for word, _ in frequent if word not in own][:shared]
@@ -85,7 +115,7 @@ def window_gains(text: str | None, toxic: bytes, ordinary: bytes) -> tuple[float
     if not data:
         return 0.0, 0.0, 0.0
     short, long = _compressor(toxic).compress, _compressor(ordinary).compress
-    windows = [data[at : at + WINDOW_BYTES] for at in range(0, len(data), WINDOW_BYTES)]
+    windows = [KNOWN + data[at : at + WINDOW_BYTES] for at in range(0, len(data), WINDOW_BYTES)]
     gains = [len(long(window)) - len(short(window)) for window in windows]
     best = sorted(gains, reverse=True)[:3]
     return float(best[0]), sum(best) / 3, sum(gains) / len(gains)
@@ -105,16 +135,29 @@ def _logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> n
     return weights
 
 
-def fit(texts: list[tuple[str | None, int]]) -> CompressionModel:
-    """Train on labelled texts (text, 1 if toxic): dictionaries on one half, thresholds on the other."""
+def fit(texts: list[tuple[str | None, int]], share: float | None = None) -> CompressionModel:
+    """Train on labelled texts (text, 1 if toxic): dictionaries on one half, thresholds on the other.
+
+    ``share`` is the part of toxic texts to expect, if the labelled ones hold another part.
+    """
     ordinary, toxic, shared = typical_words(texts[::2])
+    toxic = toxic[:1000]
+    ordinary = ordinary[: len(toxic)]
     # The end of a dictionary is the cheapest to refer to.
-    both = b" " + b" ".join(shared[::-1]) + b" "
-    dictionaries = [b" " + b" ".join(words[:1000][::-1]) + both for words in (toxic, ordinary)]
+    both = b" " + b" ".join(shared[::-1]) + b" " + KNOWN
+    # Each dictionary also has the ends of the other's words: an ordinary word with the
+    # same ending gains nothing then, and only a match from the beginning does.
+    dictionaries = [
+        b" " + b" ".join((own + [word[3:] for word in other])[::-1]) + both
+        for own, other in ((toxic, ordinary), (ordinary, toxic))
+    ]
     rest = texts[1::2]
     gains = np.array([window_gains(text, *dictionaries) for text, _ in rest]).reshape(-1, 3)
     labels = np.array([label for _, label in rest], float)
-    return CompressionModel(*dictionaries, tuple(_logistic(gains, labels)))
+    weights = _logistic(gains, labels)
+    if share and share < 1 and 0 < labels.sum() < len(labels):
+        weights[0] += np.log(share / (1 - share)) - np.log(labels.sum() / (len(labels) - labels.sum()))
+    return CompressionModel(*dictionaries, tuple(weights))
 
 
 def toxicity(docs: DataFrame, model: CompressionModel) -> DataFrame:

@@ -8,6 +8,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from courierlens.llm import language, mixing, piece_codec, quality_model, quality_rules, token_edits, toxicity, winnowing
+from courierlens.llm.common import training_texts
 from courierlens.llm.statistics import text_statistics
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -122,3 +123,25 @@ def test_classifiers_tell_held_out_texts_apart(spark):
     docs = spark.createDataFrame([(1, text(plain)), (2, text(["###"]))], "doc_id bigint, text string")
     good, bad = (r.score for r in quality_model.quality(docs, trees).orderBy("doc_id").collect())
     assert good > 0.7 > bad
+
+
+def test_toxic_words_with_many_endings_are_found():
+    rng = random.Random(9)
+    parts = ["ta", "re", "mo", "li", "pu", "so", "ner", "vik", "dam", "gat", "rin", "fel", "ko", "zu"]
+
+    def text(toxic):
+        words = ["".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(80)]
+        # A made-up insult that hardly ever has the same ending twice.
+        return " ".join(words + ["snorpel" + "".join(rng.choices(parts, k=3)) for _ in range(4 * toxic)])
+
+    model = toxicity.fit([(text(label), label) for _ in range(15) for label in (0, 0, 0, 0, 0, 0, 1, 1, 0, 0)])
+    for label in (0, 1):
+        logits = [model.weights[0] + sum(w * g for w, g in zip(model.weights[1:], toxicity.window_gains(text(label), model.toxic, model.ordinary))) for _ in range(20)]
+        assert sum((logit > 0) == bool(label) for logit in logits) >= 18
+
+
+def test_rare_labels_are_drawn_for_training(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(200)], "doc_id bigint, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 50 = 0) AS toxic")
+    drawn = training_texts(docs, labels, "toxic", 4, values=(0, 1))
+    assert sorted(label for _, label in drawn) == [0] * 4 + [1] * 4
