@@ -1,13 +1,13 @@
 """Document fingerprints by winnowing, in DataFrame functions only.
 
-A text is cut into its words, very long ones into pieces of ``PIECE`` characters, and
-the hash of every ``GRAM`` pieces in a row is taken.  Of every ``WINDOW`` neighbouring
-hashes the smallest is marked, the rightmost of ties.  So two texts that share
-``GRAM + WINDOW - 1`` pieces always share a mark, wherever the shared part stands, and
-each mark keeps its position.
-
-A text with fewer pieces has one hash of all of them.  NULL and empty texts have no
-marks; they are like each other (1.0) and like no other text (0.0).
+Spaces and line breaks don't count.  The hash of every ``GRAM`` characters in a row is
+taken, and of every ``WINDOW`` neighbouring hashes the smallest is marked, the rightmost
+of ties.  So two texts that share ``GRAM + WINDOW - 1`` characters in a row always share
+a mark, wherever the shared part stands and in any script, and each mark keeps its
+position.
+
+A text with fewer characters than ``GRAM`` has one hash of all of them.  NULL and empty
+texts have no marks; they are like each other (1.0) and like no other text (0.0).
 """
 
 from __future__ import annotations
@@ -17,14 +17,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 3
-WINDOW = 4
-PIECE = 16
-PIECE_PATTERN = rf"[^\x20\x09-\x0D]{{1,{PIECE}}}"
+GRAM = 8
+WINDOW = 8  # a power of two
+SPACES = " \t\n\v\f\r"
 
-# A mark is one number: the upper bits of the hash, then the position counted downwards,
+# Every character takes four bytes in this encoding, so that a place in the text is
+# found without reading what stands before it.
+ENCODING = "UTF-32"
+CHARACTER_BYTES = 4
+
+# A mark is one number: the upper bits of the hash, then the place in bytes counted downwards,
 # so that the smallest number is the smallest hash at its rightmost position.
-POSITION_BITS = 28
+POSITION_BITS = 30
 _LAST = 2**POSITION_BITS - 1
 
 
@@ -33,34 +37,41 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _places(values: Column, at: Column, count: int) -> list[Column]:
-    return [F.get(values, at + i if i else at) for i in range(count)]
-
-
 def marks(text: Column) -> Column:
     """The marks of a text in the order of their windows, as array<bigint>."""
 
-    def hashes(pieces: Column) -> Column:
-        last = F.greatest(F.size(pieces) - GRAM, F.lit(0))
+    def hashes(characters: Column) -> Column:
+        last = F.greatest(F.octet_length(characters) - (GRAM - 1) * CHARACTER_BYTES, F.lit(1))
         return F.transform(
-            F.sequence(F.lit(0), last),
-            lambda at: F.xxhash64(*_places(pieces, at, GRAM)).bitwiseOR(F.lit(_LAST)) - at,
+            F.sequence(F.lit(1), last, F.lit(CHARACTER_BYTES)),
+            lambda at: F.xxhash64(F.substring(characters, at, F.lit(GRAM * CHARACTER_BYTES))).bitwiseOR(F.lit(_LAST)) - at,
         )
 
-    def smallest(grams: Column) -> Column:
+    def smallest(grams: Column, width: int = 1) -> Column:
+        # The smallest of 2, 4 and more neighbours, each from two smallest of half as many.
         # Places beyond the end are NULL, which least() passes over.
-        windows = F.sequence(F.lit(0), F.greatest(F.size(grams) - WINDOW, F.lit(0)))
-        return F.array_distinct(F.transform(windows, lambda at: F.least(*_places(grams, at, WINDOW))))
+        if width == WINDOW:
+            return grams
+
+        def wider(found: Column) -> Column:
+            return F.zip_with(found, F.slice(found, F.lit(width + 1), F.size(found)), lambda one, other: F.least(one, other))
+
+        return smallest(_let(grams, wider), 2 * width)
+
+    def windows(grams: Column) -> Column:
+        count = F.greatest(F.size(grams) - (WINDOW - 1), F.lit(1))
+        return F.array_distinct(F.slice(smallest(grams), F.lit(1), count))
 
-    def found(pieces: Column) -> Column:
-        return F.when(F.size(pieces) > 0, _let(hashes(pieces), smallest)).otherwise(F.array().cast("array<bigint>"))
+    def found(characters: Column) -> Column:
+        some = F.octet_length(characters) > 0
+        return F.when(some, _let(hashes(characters), windows)).otherwise(F.array().cast("array<bigint>"))
 
-    return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE_PATTERN), F.lit(0)), found)
+    return _let(F.encode(F.translate(F.coalesce(text, F.lit("")), SPACES, ""), ENCODING), found)
 
 
 def positions(found: Column) -> Column:
-    """Positions of the marks, counted in pieces from 0."""
-    return F.transform(found, lambda mark: _LAST - mark.bitwiseAND(F.lit(_LAST)))
+    """Positions of the marks, counted from 0 in characters other than spaces."""
+    return F.transform(found, lambda mark: F.shiftright(_LAST - mark.bitwiseAND(F.lit(_LAST)), 2))
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -81,15 +81,28 @@ def test_winnowing_marks_equal_a_plain_version(spark):
         winnowing.likeness(F.col("marks"), F.col("marks")).alias("same")).collect()}
     for i, text in enumerate(texts):
         places = found[i]["at"]
-        pieces = (text or "").split() if text != "x" * 50 else [1, 2, 3, 4]
-        grams = max(len(pieces) - winnowing.GRAM + 1, 1)
+        characters = (text or "").replace(" ", "")
+        grams = max(len(characters) - winnowing.GRAM + 1, 1)
         assert found[i].same == 1.0
-        assert bool(places) == bool(pieces)
+        assert bool(places) == bool(characters)
         # Every window of neighbouring hashes holds a mark.
-        for start in range(max(grams - winnowing.WINDOW + 1, 1) if pieces else 0):
+        for start in range(max(grams - winnowing.WINDOW + 1, 1) if characters else 0):
             assert any(start <= p < start + winnowing.WINDOW for p in places)
 
 
+def test_winnowing_finds_shared_passages_in_short_and_unspaced_texts(spark):
+    shared = "".join(chr(0x4E00 + i * 37) for i in range(40))
+    pairs = [
+        ("the quick brown fox jumps", "the quick brown fox sleeps"),
+        (shared, "".join(chr(0x3042 + i) for i in range(5)) + shared),
+        ("\U0001F600" * 3 + shared[:15], shared[:15] + " end"),
+        ("one two three four", "completely unlike"),
+    ]
+    rows = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "id int, a string, b string")
+    alike = winnowing.likeness(winnowing.marks(F.col("a")), winnowing.marks(F.col("b"))) > 0
+    assert [r.alike for r in rows.select("id", alike.alias("alike")).orderBy("id").collect()] == [True, True, True, False]
+
+
 def test_quality_rules_reject_the_odd_ones(spark):
     rng = random.Random(7)
     clean = [" ".join(rng.choice("abcdefghij") * rng.randint(1, 9) for _ in range(60)) for _ in range(200)]
