@@ -61,9 +61,9 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def _parts(free_bits: list[int], count: int) -> list[int]:
-    """Cut the free bits into ``count`` parts of near equal size, each as a signed mask."""
-    size = -(-len(free_bits) // count)
-    masks = [sum(1 << bit for bit in free_bits[i : i + size]) for i in range(0, len(free_bits), size)]
+    """Cut the free bits into exactly ``count`` parts of near equal size, each as a signed mask."""
+    cuts = [len(free_bits) * i // count for i in range(count + 1)]
+    masks = [sum(1 << bit for bit in free_bits[start:end]) for start, end in zip(cuts, cuts[1:])]
     return [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
 
 

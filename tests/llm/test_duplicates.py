@@ -88,3 +88,10 @@ def test_repeated_passages_equal_brute_force(spark):
         got = {p.row.doc_id: (sum(s.end - s.start for s in p.spans), hashlib.sha256(p.kept).hexdigest()) for p in parts}
         assert [got[i] for i in range(len(texts))] == expected
     assert substring_dedup.without_repeats(docs.limit(0), 100).count() == 0
+
+
+def test_one_part_of_the_bits_stays_equal():
+    for max_bits in range(1, 20):
+        masks = [mask % 2**64 for mask in simhash._parts(list(range(64)), max_bits + 1)]
+        assert len(masks) == max_bits + 1 and all(masks)
+        assert sum(masks) == 2**64 - 1 and sum(mask.bit_count() for mask in masks) == 64
