@@ -29,6 +29,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from courierlens.llm.common import BLOCK_BYTES, text_blocks
 
@@ -154,9 +155,10 @@ def with_faults(turns: DataFrame) -> DataFrame:
     return marked.repartition("conv_id").select("conv_id", "turn", "role", "digest", fault.alias("fault"))
 
 
-REPORT = (
-    "conv_id bigint, gaps bigint, blank bigint, duplicate bigint, truncated bigint, illegal bigint, cost bigint, audit string"
-)
+_COUNTS = ("conv_id", "gaps", *FAULTS, "illegal", "cost")
+REPORT = pa.schema([*((name, pa.int64()) for name in _COUNTS), ("audit", pa.string())])
+REPAIRED = pa.schema({"conv_id": pa.int64(), "position": pa.int64(), "role": pa.string(), "text": pa.string()})
+DIGESTS = pa.schema({"conv_id": pa.int64(), "repaired_sha256": pa.string()})
 
 
 def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,20 +186,16 @@ def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found.append((conv_id, gaps, *faults.values(), illegal, cost, audit))
         size += len(audit) + 64
         if size > BLOCK_BYTES:
-            yield _batch(found, REPORT_SCHEMA)
+            yield _batch(found, REPORT)
             found, size = [], 0
     if found:
-        yield _batch(found, REPORT_SCHEMA)
+        yield _batch(found, REPORT)
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
 
 
-_COUNTS = ("conv_id", "gaps", *FAULTS, "illegal", "cost")
-REPORT_SCHEMA = pa.schema([*((name, pa.int64()) for name in _COUNTS), ("audit", pa.string())])
-
-
 def repair_report(turns: DataFrame) -> DataFrame:
     """Faults, cost and audit of every conversation that has turns.
 
@@ -205,10 +203,7 @@ def repair_report(turns: DataFrame) -> DataFrame:
     neighbours whose roles may not follow each other, and each fault its turns.
     """
     ordered = with_faults(turns).sortWithinPartitions("conv_id", "turn", "role", "digest")
-    return ordered.select("conv_id", "turn", F.substring("role", 1, 1).alias("initial"), "fault").mapInArrow(_report, REPORT)
-
-
-REPAIRED = pa.schema({"conv_id": pa.int64(), "position": pa.int64(), "role": pa.string(), "text": pa.string()})
+    return ordered.select("conv_id", "turn", F.substring("role", 1, 1).alias("initial"), "fault").mapInArrow(_report, from_arrow_schema(REPORT))
 
 
 def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +241,7 @@ def repaired_turns(turns: DataFrame, report: DataFrame) -> DataFrame:
     ordered = both.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.col("audit").isNull(), "turn", "role", "digest"
     )
-    return ordered.select("conv_id", "role", "text", "audit").mapInArrow(_edited, "conv_id bigint, position bigint, role string, text string")
+    return ordered.select("conv_id", "role", "text", "audit").mapInArrow(_edited, from_arrow_schema(REPAIRED))
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,15 +259,12 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(found, DIGESTS)
 
 
-DIGESTS = pa.schema({"conv_id": pa.int64(), "repaired_sha256": pa.string()})
-
-
 def conversation_digests(repaired: DataFrame) -> DataFrame:
     """SHA-256 of each repaired conversation, written as ``role:text`` lines.
 
     Takes the rows as ``repaired_turns`` returns them, without another shuffle.
     """
-    return repaired.mapInArrow(_hashed, "conv_id bigint, repaired_sha256 string")
+    return repaired.mapInArrow(_hashed, from_arrow_schema(DIGESTS))
 
 
 def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:

@@ -291,8 +291,10 @@ def repeated_ranges(docs: DataFrame, length: int = 400, max_group: int = MAX_GRO
     return ranges[0].unionByName(ranges[1]).unionByName(ranges[2]).unionByName(ranges[3])
 
 
-def cut(text: str | None, starts: list[int], sizes: list[int], length: int) -> tuple[bytes, list[tuple[int, int]]]:
-    """What is left of a text, and the removed spans (start, end) in bytes."""
+def cut(
+    text: str | None, starts: list[int], sizes: list[int], length: int, least_words: int = 0
+) -> tuple[bytes, list[tuple[int, int]]]:
+    """What is left of a text, and the removed spans (start, end) in bytes; spans of fewer words stay."""
     data = (text or "").encode()
     spans: list[list[int]] = []
     for start, size in sorted(zip(starts, sizes)):
@@ -301,12 +303,18 @@ def cut(text: str | None, starts: list[int], sizes: list[int], length: int) -> t
             spans[-1][1] = max(spans[-1][1], end)
         else:
             spans.append([start, end])
+    if least_words:
+        spans = [[start, end] for start, end in spans if len(data[start:end].split()) >= least_words]
     edges = [0, *(x for span in spans for x in span), len(data)]
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), spans
 
 
-def without_repeats(docs: DataFrame, length: int = 400, max_group: int = MAX_GROUP) -> DataFrame:
-    """Every row of ``docs`` as ``row``, with ``kept`` (binary) and the removed ``spans`` in bytes."""
+def without_repeats(docs: DataFrame, length: int = 400, max_group: int = MAX_GROUP, least_words: int = 0) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with ``kept`` (binary) and the removed ``spans`` in bytes.
+
+    A span is a longest run of bytes covered by repeated strings.  With ``least_words``
+    only spans of so many words go, so that short common lines stay.
+    """
     found = repeated_ranges(docs, length, max_group).groupBy(
         F.col("doc_id").alias("range_id"), F.col("print").alias("range_print")
     ).agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
@@ -317,7 +325,7 @@ def without_repeats(docs: DataFrame, length: int = 400, max_group: int = MAX_GRO
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             columns = (block.column(c).to_pylist() for c in ("text", "starts", "sizes"))
-            parts = [cut(text, starts or [], sizes or [], length) for text, starts, sizes in zip(*columns)]
+            parts = [cut(text, starts or [], sizes or [], length, least_words) for text, starts, sizes in zip(*columns)]
             spans = [[{"start": a, "end": b} for a, b in found] for _, found in parts]
             yield pa.RecordBatch.from_arrays(
                 [
