@@ -25,12 +25,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.one_per_group(docs, shingle=3, max_bits=3)
 
 
+# A repeated passage is removed from 50 words on.  Strings of 150 bytes find it: nearly all
+# passages of that many words are longer.
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 150
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the 400-byte strings that occur more than once.
+    """Documents without the passages of 50 words or more that occur more than once.
 
     A cut inside a character drops the rest of that character.
     """
-    parts = substring_dedup.without_repeats(docs, length=400)
+    parts = substring_dedup.without_repeats(docs, length=PASSAGE_BYTES, least_words=PASSAGE_WORDS)
     changed = F.size("spans") > 0
     broken = F.lit("\ufffd")  # stands for bytes that are no whole character
     valid = F.make_valid_utf8(F.col("kept").cast("string"))
