@@ -92,8 +92,8 @@ def test_repeated_passages_equal_brute_force(spark):
 
 def test_short_spans_stay():
     text = "a b c d e f g h i j"
-    assert substring_dedup.cut(text, [0, 10], [1, 1], 5) == (b" d e h i j", [[0, 5], [10, 15]])
-    assert substring_dedup.cut(text, [0, 10], [1, 3], 5, least_words=4) == (b"a b c d e j", [[10, 17]])
+    assert substring_dedup.cut(text, [0, 10], [1, 1], 5) == (b" d e  i j", [[0, 5], [10, 15]])
+    assert substring_dedup.cut(text, [0, 10], [1, 3], 5, least_words=4) == (b"a b c d e  j", [[10, 17]])
 
 
 def test_one_part_of_the_bits_stays_equal():
