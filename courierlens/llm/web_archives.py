@@ -229,7 +229,8 @@ def _info(number: int) -> bytes:
 def write_archives(archives: DataFrame, path: str, gap: str) -> None:
     """Write each row's bytes as one gzipped file that ends with ``gap``."""
     writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.option("lineSep", gap).option("compression", "gzip").text(path)
+    # Pages take much longer to pack tightly than to pack at all.
+    writer.option("lineSep", gap).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def _pack_warc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
