@@ -11,9 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierlens.plans import bundle, distribution, ingest, kpis, operations, quality, rca, scoring
+from courierlens.plans import (
+    bundle,
+    cleaning,
+    distribution,
+    fleet,
+    history,
+    ingest,
+    kpis,
+    operations,
+    quality,
+    rate_changes,
+    rca,
+    scoring,
+)
 from courierlens.schema import ORDER_COLUMNS
 from courierlens.sources import order_table, paths, sinks
+from courierlens.sources.csv_lines import good_rows, judge_lines
 from courierlens.sources.city_dim import load_city_dim as check_and_load_city_dim
 from courierlens.sources.tables import read_city_dim, read_csv_lines, read_orders
 
@@ -332,3 +346,30 @@ def delay_by_distance_band(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_rca(spark: SparkSession, folder: str) -> DataFrame:
     return rca.vehicle_rca(read_orders(spark, folder))
+
+
+def peak_concurrent_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.peak_concurrent_deliveries(read_orders(spark, folder))
+
+
+def build_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the stored and the arrived orders into a new table; return it."""
+    run = paths.run_folder(spark, "build_clean_orders")
+    arrived = good_rows(judge_lines(read_csv_lines(spark, folder)))
+    cleaning.build_clean_orders(
+        read_orders(spark, folder), arrived, read_city_dim(spark, folder), f"{run}/orders", f"{run}/quarantine"
+    )
+    return order_table.read_stored_orders(spark, f"{run}/orders").select(*ORDER_COLUMNS)
+
+
+def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    arrived = good_rows(judge_lines(read_csv_lines(spark, folder)))
+    return history.order_version_history(read_orders(spark, folder), arrived)
+
+
+def cancellation_rate_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return rate_changes.cancellation_rate_drivers(read_orders(spark, folder))
+
+
+def backtest_cancellation_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.backtest_cancellation_rules(read_orders(spark, folder))

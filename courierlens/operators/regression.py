@@ -10,7 +10,7 @@ on the driver; no order row leaves the executors.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -22,26 +22,38 @@ class NotConvergedError(ValueError):
     """No finite best weights were found, as when the terms separate the outcomes."""
 
 
-def cross_products(df: DataFrame, terms: dict[str, Column], target: Column) -> tuple[np.ndarray, np.ndarray, int]:
-    """X'X, X'y and the row count, summed by one distributed aggregate."""
-    names = list(terms)
-    xs = [terms[n].cast("double") for n in names]
+def _products(terms: dict[str, Column], target: Column) -> list[Column]:
+    """Aggregates for the upper half of X'X, for X'y, y'y and the row count."""
+    xs = [x.cast("double") for x in terms.values()]
     y = target.cast("double")
-    aggs = []
-    for i in range(len(names)):
-        for j in range(i, len(names)):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"xx_{i}_{j}"))
-        aggs.append(F.sum(xs[i] * y).alias(f"xy_{i}"))
-    aggs.append(F.count(F.lit(1)).alias("rows"))
-    row = df.agg(*aggs).first()
-    k = len(names)
+    sums = [F.sum(x * z).alias(f"xx_{i}_{j}") for i, x in enumerate(xs) for j, z in enumerate(xs) if j >= i]
+    sums += [F.sum(x * y).alias(f"xy_{i}") for i, x in enumerate(xs)]
+    return [*sums, F.sum(y * y).alias("yy"), F.count(F.lit(1)).alias("rows")]
+
+
+def _matrices(row: Row, k: int) -> tuple[np.ndarray, np.ndarray]:
     xtx = np.zeros((k, k))
-    xty = np.zeros(k)
     for i in range(k):
         for j in range(i, k):
             xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"] or 0.0
-        xty[i] = row[f"xy_{i}"] or 0.0
-    return xtx, xty, int(row["rows"])
+    return xtx, np.array([row[f"xy_{i}"] or 0.0 for i in range(k)])
+
+
+def cross_products(df: DataFrame, terms: dict[str, Column], target: Column) -> tuple[np.ndarray, np.ndarray, int]:
+    """X'X, X'y and the row count, summed by one distributed aggregate."""
+    row = df.agg(*_products(terms, target)).first()
+    return *_matrices(row, len(terms)), int(row["rows"])
+
+
+def cross_products_by(
+    df: DataFrame, key: str, terms: dict[str, Column], target: Column, more: list[Column]
+) -> list[tuple[np.ndarray, np.ndarray, Row]]:
+    """X'X, X'y and a row of ``key``, ``yy``, ``rows`` and ``more`` aggregates for each key, in key order.
+
+    For keys whose number is bounded, such as calendar months: one row per key is collected.
+    """
+    rows = df.groupBy(key).agg(*_products(terms, target), *more).orderBy(key).collect()
+    return [(*_matrices(row, len(terms)), row) for row in rows]
 
 
 def solve_normal_equations(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:

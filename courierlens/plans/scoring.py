@@ -9,53 +9,74 @@ rows to sufficient statistics in one pass.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courierlens.functions.columns import clip
+from courierlens.functions.columns import clip, month_key
 from courierlens.functions.measures import COUNT_TYPE, rate_pct
 from courierlens.operators.regression import (
+    SingularFitError,
+    cross_products_by,
     indicator_patterns,
     least_squares,
     logistic_from_patterns,
+    solve_normal_equations,
     weights_frame,
 )
 from courierlens.plans import sql as S
 from courierlens.schema import CANCELLATION_REASONS, CANCELLED, DELIVERED
 
-# Cancellation-risk rule: base, traffic, weather, festival and stacking weights, cap.
-RISK_BASE = "0.05"
-RISK_TRAFFIC = {"Jam": "0.10", "High": "0.05"}
-RISK_WEATHER = {"Stormy": "0.09", "Sandstorms": "0.09", "Fog": "0.04"}
-RISK_FESTIVAL = "0.06"
-RISK_STACKED_MIN = 2
-RISK_STACKED = "0.03"
-RISK_CAP = "0.55"
-
-# Reason weights given a cancellation, with the weather and traffic boosts.
-REASON_WEIGHTS = {
-    "Customer Cancelled": "0.32",
-    "Restaurant Delay": "0.22",
-    "Delivery Partner Unavailable": "0.16",
-    "Weather Disruption": "0.18",
-    "Traffic Delay": "0.12",
-}
-REASON_BOOST = "0.15"
-WEATHER_BOOST_CONDITIONS = ["Stormy", "Sandstorms", "Fog"]
-TRAFFIC_BOOST_LEVELS = ["High", "Jam"]
+@dataclass(frozen=True)
+class RiskRule:
+    """Weights of the additive cancellation risk: a base, one weight per condition that holds, and a cap."""
+
+    base: str = "0.05"
+    traffic: dict[str, str] = field(default_factory=lambda: {"Jam": "0.10", "High": "0.05"})
+    weather: dict[str, str] = field(default_factory=lambda: {"Stormy": "0.09", "Sandstorms": "0.09", "Fog": "0.04"})
+    festival: str = "0.06"
+    stacked_min: int = 2
+    stacked: str = "0.03"
+    cap: str = "0.55"
+
+
+@dataclass(frozen=True)
+class ReasonRule:
+    """Weight of each reason given a cancellation, and what bad weather and heavy traffic add to theirs."""
+
+    weights: dict[str, str] = field(
+        default_factory=lambda: {
+            "Customer Cancelled": "0.32",
+            "Restaurant Delay": "0.22",
+            "Delivery Partner Unavailable": "0.16",
+            "Weather Disruption": "0.18",
+            "Traffic Delay": "0.12",
+        }
+    )
+    boost: str = "0.15"
+    weather: tuple[str, ...] = ("Stormy", "Sandstorms", "Fog")
+    traffic: tuple[str, ...] = ("High", "Jam")
+
 
-# Expected delivery time rule: base minutes, per km, traffic and weather minutes,
-# per stacked delivery, festival minutes, and the bounds of the result.
-TIME_BASE = "18"
-TIME_PER_KM = "1.6"
-TIME_TRAFFIC = {"Low": "0", "Medium": "4", "High": "9", "Jam": "16"}
-TIME_WEATHER = {"Sunny": "0", "Cloudy": "1", "Windy": "2", "Fog": "6", "Stormy": "10", "Sandstorms": "9"}
-TIME_PER_STACKED = "4.5"
-TIME_FESTIVAL = "6"
-TIME_BOUNDS = ("10", "90")
+@dataclass(frozen=True)
+class TimeRule:
+    """Expected delivery minutes: a base, minutes per km, per condition and per stacked delivery, within bounds."""
+
+    base: str = "18"
+    per_km: str = "1.6"
+    traffic: dict[str, str] = field(default_factory=lambda: {"Low": "0", "Medium": "4", "High": "9", "Jam": "16"})
+    weather: dict[str, str] = field(
+        default_factory=lambda: {"Sunny": "0", "Cloudy": "1", "Windy": "2", "Fog": "6", "Stormy": "10", "Sandstorms": "9"}
+    )
+    per_stacked: str = "4.5"
+    festival: str = "6"
+    bounds: tuple[str, str] = ("10", "90")
+
+
+RISK_RULE, REASON_RULE, TIME_RULE = RiskRule(), ReasonRule(), TimeRule()
 
 
 def _dec(v: str) -> Column:
@@ -70,25 +91,23 @@ def _mapped(column: str, mapping: dict[str, str], default: str | None) -> Column
     return expr.otherwise(_dec(default)) if default is not None else expr
 
 
-def p_cancel() -> Column:
+def p_cancel(rule: RiskRule = RISK_RULE) -> Column:
     """The additive cancellation-risk score, exact to 2 decimals."""
-    festival = F.when(F.col("festival") == F.lit("Yes"), _dec(RISK_FESTIVAL)).otherwise(_dec("0"))
-    stacked = F.when(
-        F.col("multiple_deliveries") >= RISK_STACKED_MIN, _dec(RISK_STACKED)
-    ).otherwise(_dec("0"))
+    festival = F.when(F.col("festival") == F.lit("Yes"), _dec(rule.festival)).otherwise(_dec("0"))
+    stacked = F.when(F.col("multiple_deliveries") >= rule.stacked_min, _dec(rule.stacked)).otherwise(_dec("0"))
     total = (
-        _dec(RISK_BASE)
-        + _mapped("road_traffic_density", RISK_TRAFFIC, "0")
-        + _mapped("weather_conditions", RISK_WEATHER, "0")
+        _dec(rule.base)
+        + _mapped("road_traffic_density", rule.traffic, "0")
+        + _mapped("weather_conditions", rule.weather, "0")
         + festival
         + stacked
     )
-    return F.least(total, _dec(RISK_CAP)).cast("decimal(3,2)")
+    return F.least(total, _dec(rule.cap)).cast("decimal(3,2)")
 
 
-def cancellation_risk(orders: DataFrame) -> DataFrame:
+def cancellation_risk(orders: DataFrame, rule: RiskRule = RISK_RULE) -> DataFrame:
     """Every row with its cancellation-risk score p_cancel."""
-    return orders.select("order_id", "source_file", "loaded_at", p_cancel().alias("p_cancel"))
+    return orders.select("order_id", "source_file", "loaded_at", p_cancel(rule).alias("p_cancel"))
 
 
 _P_CANCEL_SQL = """
@@ -104,29 +123,25 @@ SELECT order_id, source_file, loaded_at, {_P_CANCEL_SQL} AS p_cancel FROM delive
 """
 
 
-def reason_weights() -> dict[str, Column]:
+def reason_weights(rule: ReasonRule = REASON_RULE) -> dict[str, Column]:
     """Each reason's weight for a row, boosts applied."""
-    weather_boost = F.when(
-        F.col("weather_conditions").isin(*WEATHER_BOOST_CONDITIONS), _dec(REASON_BOOST)
-    ).otherwise(_dec("0"))
-    traffic_boost = F.when(
-        F.col("road_traffic_density").isin(*TRAFFIC_BOOST_LEVELS), _dec(REASON_BOOST)
-    ).otherwise(_dec("0"))
-    out = {r: _dec(w) for r, w in REASON_WEIGHTS.items()}
-    out["Weather Disruption"] = out["Weather Disruption"] + weather_boost
-    out["Traffic Delay"] = out["Traffic Delay"] + traffic_boost
+    out = {r: _dec(w) for r, w in rule.weights.items()}
+    for reason, column, values in (
+        ("Weather Disruption", "weather_conditions", rule.weather), ("Traffic Delay", "road_traffic_density", rule.traffic)
+    ):
+        out[reason] = out[reason] + F.when(F.col(column).isin(*values), _dec(rule.boost)).otherwise(_dec("0"))
     return out
 
 
-def reason_probabilities() -> dict[str, Column]:
-    w = reason_weights()
-    total = sum(w.values(), _dec("0"))
-    return {r: (v / total).cast("double") for r, v in w.items()}
+def reason_probabilities(rule: ReasonRule = REASON_RULE) -> dict[str, Column]:
+    w = reason_weights(rule)
+    total = sum(w.values(), _dec("0")).cast("double")
+    return {r: v.cast("double") / total for r, v in w.items()}
 
 
-def reason_propensity(orders: DataFrame) -> DataFrame:
+def reason_propensity(orders: DataFrame, rule: ReasonRule = REASON_RULE) -> DataFrame:
     """Five rows per order: each reason's probability given that the order is cancelled."""
-    probs = reason_probabilities()
+    probs = reason_probabilities(rule)
     rows = F.array(
         *[
             F.struct(F.lit(r).alias("cancellation_reason"), probs[r].alias("probability"))
@@ -154,26 +169,24 @@ REASON_PROPENSITY_SQL = "\nUNION ALL\n".join(
 )
 
 
-def expected_minutes() -> Column:
-    """Rule-expected delivery minutes, clipped and rounded to 1 decimal; NULL for unknown inputs."""
-    festival = F.when(F.col("festival") == F.lit("Yes"), _dec(TIME_FESTIVAL)).otherwise(_dec("0"))
+def _exact_minutes(rule: TimeRule) -> Column:
+    """Rule-expected minutes as a decimal, clipped and rounded to 1 decimal; NULL for unknown inputs."""
+    festival = F.when(F.col("festival") == F.lit("Yes"), _dec(rule.festival)).otherwise(_dec("0"))
     raw = (
-        _dec(TIME_BASE)
-        + _dec(TIME_PER_KM) * F.col("distance_km")
-        + _mapped("road_traffic_density", TIME_TRAFFIC, None)
-        + _mapped("weather_conditions", TIME_WEATHER, None)
-        + _dec(TIME_PER_STACKED) * F.col("multiple_deliveries")
+        _dec(rule.base)
+        + _dec(rule.per_km) * F.col("distance_km")
+        + _mapped("road_traffic_density", rule.traffic, None)
+        + _mapped("weather_conditions", rule.weather, None)
+        + _dec(rule.per_stacked) * F.col("multiple_deliveries")
         + festival
     )
-    lo, hi = TIME_BOUNDS
-    return F.round(clip(raw, Decimal(lo), Decimal(hi)), 1).cast("double")
+    return F.round(clip(raw, *(Decimal(bound) for bound in rule.bounds)), 1)
 
 
-def expected_delivery_time(orders: DataFrame) -> DataFrame:
+def expected_delivery_time(orders: DataFrame, rule: TimeRule = TIME_RULE) -> DataFrame:
     """Every row with its rule-expected delivery minutes."""
-    return orders.select(
-        "order_id", "source_file", "loaded_at", expected_minutes().alias("expected_minutes")
-    )
+    minutes = _exact_minutes(rule).cast("double")
+    return orders.select("order_id", "source_file", "loaded_at", minutes.alias("expected_minutes"))
 
 
 _EXPECTED_RAW_SQL = """
@@ -220,19 +233,7 @@ FROM (SELECT *, {_P_CANCEL_SQL} AS p_cancel FROM delivery_orders) GROUP BY p_can
 
 def expected_vs_actual_delay(orders: DataFrame) -> DataFrame:
     """Observed against rule-expected delivery minutes per traffic x weather cell."""
-    expected = F.round(
-        clip(
-            _dec(TIME_BASE)
-            + _dec(TIME_PER_KM) * F.col("distance_km")
-            + _mapped("road_traffic_density", TIME_TRAFFIC, None)
-            + _mapped("weather_conditions", TIME_WEATHER, None)
-            + _dec(TIME_PER_STACKED) * F.col("multiple_deliveries")
-            + F.when(F.col("festival") == F.lit("Yes"), _dec(TIME_FESTIVAL)).otherwise(_dec("0")),
-            Decimal(TIME_BOUNDS[0]),
-            Decimal(TIME_BOUNDS[1]),
-        ),
-        1,
-    )
+    expected = _exact_minutes(TIME_RULE)
     rows = orders.where(
         (F.col("order_status") == F.lit(DELIVERED)) & F.col("delivery_time_min").isNotNull()
     ).select("road_traffic_density", "weather_conditions", "delivery_time_min", expected.alias("_exp"))
@@ -376,8 +377,37 @@ def fit_delivery_time_weights(orders: DataFrame) -> DataFrame:
         & F.col("delivery_time_min").isNotNull()
         & F.col("distance_km").isNotNull()
         & F.col("multiple_deliveries").isNotNull()
-        & F.col("road_traffic_density").isin(*TIME_TRAFFIC)
-        & F.col("weather_conditions").isin(*TIME_WEATHER)
+        & F.col("road_traffic_density").isin(*TIME_RULE.traffic)
+        & F.col("weather_conditions").isin(*TIME_RULE.weather)
     )
     weights = least_squares(rows, delivery_time_terms(), F.col("delivery_time_min"))
     return weights_frame(orders, weights)
+
+
+# ---------------------------------------------------------------- backtest
+
+
+def backtest_cancellation_rules(orders: DataFrame, rule: RiskRule = RISK_RULE) -> DataFrame:
+    """Mean squared error per month of the fixed rule and of weights refitted on all earlier months.
+
+    One scan sums each month's X'X and X'y.  Running totals of these give the fit on the
+    months before, and the month's own sums give its error under that fit, so no order is
+    read again.  ``refitted_error`` is NULL while the earlier orders don't determine all weights.
+    """
+    label = (F.col("order_status") == F.lit(CANCELLED)).cast("int")
+    fixed = (p_cancel(rule) - label).cast("double")
+    rows = _labelled(orders).where(F.col("order_date").isNotNull()).withColumn("month", month_key())
+    terms = risk_terms()
+    months = cross_products_by(rows, "month", terms, label, [F.sum(fixed * fixed).alias("fixed")])
+    before_xx, before_xy = np.zeros((len(terms), len(terms))), np.zeros(len(terms))
+    found = []
+    for xtx, xty, sums in months:
+        try:
+            beta = solve_normal_equations(before_xx, before_xy)
+            error = float(beta @ xtx @ beta - 2 * beta @ xty + sums["yy"]) / sums["rows"]
+        except SingularFitError:
+            error = None
+        found.append((sums["month"], sums["rows"], int(sums["yy"]), sums["fixed"] / sums["rows"], error))
+        before_xx, before_xy = before_xx + xtx, before_xy + xty
+    schema = "month string, orders bigint, cancelled_orders bigint, fixed_error double, refitted_error double"
+    return orders.sparkSession.createDataFrame(found[1:], schema)

@@ -77,7 +77,9 @@ def judge_lines(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
     data = lines.withColumn("is_data", is_data)
     if not keep_skipped:
         data = data.where(F.col("is_data"))
-    data = data.withColumn("_fields", split_fields(text))
+    # Generated rather than projected: Spark would copy a projected split into every filter
+    # on a field or on the verdict, and so split each line dozens of times.
+    data = data.withColumn("_fields", F.explode(F.array(split_fields(text))))
     typed_cols = []
     checks = []
     for i, (name, dtype) in enumerate(EXTRACT_FIELDS):
