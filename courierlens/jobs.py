@@ -16,6 +16,7 @@ from courierlens.plans import (
     cleaning,
     distribution,
     fleet,
+    forecast,
     history,
     ingest,
     kpis,
@@ -373,3 +374,7 @@ def cancellation_rate_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def backtest_cancellation_rules(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.backtest_cancellation_rules(read_orders(spark, folder))
+
+
+def forecast_city_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_city_orders(read_orders(spark, folder), read_city_dim(spark, folder))
