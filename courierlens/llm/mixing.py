@@ -4,7 +4,9 @@ Every source gets a target number of words: its weight's part of ``share`` times
 words, but at most ``most`` times its own; what a source can't take goes to the others
 by weight.  A source's rate is its target over its size.  A document is taken
 floor(rate) times, and once more if a number drawn from a hash of its id lies below the
-rate's fraction.  So reruns agree, and no source needs to be gathered in one place.
+rate's fraction.  In a small source such draws can miss the target by far, so the limit is
+moved from the fraction to where the drawn words come nearest to it.  That needs only the
+words per slice of draws: reruns agree, and no source is gathered in one place.
 
 Everything runs on DataFrame functions.  A NULL text has no words, a NULL source is a
 source of its own, and an empty table gives an empty mix.  Rows that repeat an id share
@@ -78,10 +80,33 @@ def source_targets(sizes: DataFrame, mix: Mix = Mix()) -> DataFrame:
     )
 
 
-def copies(rate: Column, mix: Mix = Mix()) -> Column:
-    """How often a document is taken: the whole part of the rate, and a draw for its fraction."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), F.col("doc_id")), 11) / F.lit(float(2**53))
-    return F.floor(rate).cast("int") + (draw < rate - F.floor(rate)).cast("int")
+# Slices that the draws are cut into to place a source's limit.
+SLICES = 4096
+
+
+def draw(mix: Mix = Mix()) -> Column:
+    """A number from 0 to below 1 that depends on the id alone."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), F.col("doc_id")), 11) / F.lit(float(2**53))
+
+
+def source_limits(sizes: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """source, source_size, target, rate and the limit of draws, from rows of (source, doc_id, size)."""
+    slices = sizes.groupBy("source", F.floor(draw(mix) * SLICES).alias("slice")).agg(F.sum("size").alias("size"))
+    slices = stored(sizes.sparkSession, slices, "slices")
+    targets = stored(sizes.sparkSession, source_targets(slices, mix), "targets")
+    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
+    until = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = targets.select("source", F.lit(-1).cast("bigint").alias("slice"), F.lit(0).cast("bigint").alias("size"))
+    drawn = slices.unionByName(start).withColumn("drawn", F.sum("size").over(until))
+    missed = F.struct(F.abs(F.col("drawn") - wanted).alias("missed"), "slice")
+    fields = ("source_size", "target", "rate")
+    limits = _with_targets(drawn, targets).groupBy("source").agg(F.min(missed).alias("best"), *(F.first(c).alias(c) for c in fields))
+    return limits.select("source", *fields, ((F.col("best.slice") + 1) / F.lit(float(SLICES))).alias("limit"))
+
+
+def copies(mix: Mix = Mix()) -> Column:
+    """How often a document is taken: the whole part of its source's rate, and a draw for the rest."""
+    return F.floor("rate").cast("int") + (draw(mix) < F.col("limit")).cast("int")
 
 
 def _with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
@@ -93,8 +118,8 @@ def mix_plan(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """doc_id, source, size, source_size, target, copies and taken (words) of every document."""
     spark = docs.sparkSession
     sizes = stored(spark, docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count().alias("size")), "sizes")
-    targets = stored(spark, source_targets(sizes, mix), "targets")
-    planned = _with_targets(sizes, targets).withColumn("copies", copies(F.col("rate"), mix))
+    limits = stored(spark, source_limits(sizes, mix), "limits")
+    planned = _with_targets(sizes, limits).withColumn("copies", copies(mix))
     return planned.select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
@@ -102,8 +127,8 @@ def mix_plan(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mix itself: every document as often as it is taken, with all its columns."""
-    sizes = docs.select(F.col("source").cast("string").alias("source"), word_count().alias("size"))
-    targets = stored(docs.sparkSession, source_targets(sizes, mix), "targets")
+    sizes = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count().alias("size"))
+    limits = stored(docs.sparkSession, source_limits(sizes, mix), "limits")
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").cast("string").alias("source"), "doc_id")
-    taken = _with_targets(rows, targets).withColumn("copies", copies(F.col("rate"), mix))
+    taken = _with_targets(rows, limits).withColumn("copies", copies(mix))
     return taken.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")
