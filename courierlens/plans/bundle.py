@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from courierlens.functions.columns import empty_to_null, hour_of_day, month_key
 from courierlens.functions.measures import ADDITIVE_MEASURES, order_measures
+from courierlens.operators.windows import running_total
 from courierlens.plans import kpis, rca
 from courierlens.schema import CANCELLED, DELIVERED
 from courierlens.sources import paths
@@ -220,14 +221,17 @@ def finish_dashboard_series(
         F.col("cancellation_reason").alias("_o2"),
         (-F.col("occurrences")).alias("_o3"),
     )
-    series = months.unionByName(cities).unionByName(traffic).unionByName(reasons)
-    w = Window.partitionBy("chart").orderBy("_o3", "_o1", "_o2")
+    # Free-text reasons grow with the orders, so they are numbered by ranges; the others are few.
+    order = ["_o3", "_o1", "_o2"]
+    few = months.unionByName(cities).unionByName(traffic)
+    few = few.withColumn("position", F.row_number().over(Window.partitionBy("chart").orderBy(*order)))
+    series = few.unionByName(running_total(reasons, F.lit(1), [F.col(c) for c in order], "position"))
     chart_order = F.array_position(
         F.array(*[F.lit(c) for c in ["orders_by_month", "revenue_by_city", "rate_by_traffic", "cancellations_by_reason"]]),
         F.col("chart"),
     )
     return series.select(
-        "chart", F.row_number().over(w).cast("int").alias("position"), "category", "value", chart_order.alias("_c")
+        "chart", F.col("position").cast("int").alias("position"), "category", "value", chart_order.alias("_c")
     ).orderBy("_c", "position").drop("_c")
 
 

@@ -20,6 +20,7 @@ from courierlens.functions.measures import (
     rounded_mean,
 )
 from courierlens.operators.domains import complete_domain, domain_position, filter_status, min_support
+from courierlens.operators.lookup import lookup_join
 from courierlens.operators.windows import running_share
 from courierlens.plans import sql as S
 from courierlens.schema import CANCELLED, DELIVERED, FESTIVAL_VALUES, TRAFFIC_LEVELS
@@ -197,18 +198,22 @@ CANCELLATION_REASONS_ROUNDED_SQL = _reasons_sql(f"sum(pct10) OVER ({_IN_ORDER})"
 
 
 def reason_by_traffic(orders: DataFrame) -> DataFrame:
-    """Reason mix within each traffic level: count and share of the level's cancellations."""
+    """Reason mix within each traffic level: count and share of the level's cancellations.
+
+    Free-text reasons grow with the orders, so a level's total is summed apart and joined back.
+    """
     cancelled = filter_status(orders, CANCELLED)
     counts = cancelled.groupBy(
         "road_traffic_density",
         empty_to_null("cancellation_reason").alias("cancellation_reason"),
-    ).agg(F.count(F.lit(1)).alias("occurrences"))
-    level = F.sum("occurrences").over(Window.partitionBy("road_traffic_density"))
-    return counts.select(
+    ).agg(F.count(F.lit(1)).alias("occurrences")).checkpoint()
+    levels = counts.groupBy(F.col("road_traffic_density").alias("_level")).agg(F.sum("occurrences").alias("_all"))
+    same = F.col("road_traffic_density").eqNullSafe(F.col("_level"))
+    return lookup_join(counts, levels, [same], "inner").select(
         "road_traffic_density",
         "cancellation_reason",
         "occurrences",
-        rate_pct(F.col("occurrences"), level, 1).alias("pct_of_level"),
+        rate_pct("occurrences", "_all", 1).alias("pct_of_level"),
     ).orderBy(
         F.col("road_traffic_density").asc_nulls_last(),
         F.col("occurrences").desc(),

@@ -29,15 +29,16 @@ def write_month_partitions(orders: DataFrame, path: str, files_per_month: int |
     balanced even when one month or city is hot, each task writes into few
     month folders, and files hold sorted city ranges whose Parquet min/max
     statistics let reads by city skip files.  Rows without an order_date go
-    to the default partition folder and read back with a NULL month.
+    to the default partition folder and read back with a NULL month.  Unless
+    ``files_per_month`` is given, adaptive execution sets the number of ranges by
+    their size, so a small load writes few files.
     """
-    spark = orders.sparkSession
-    parts = files_per_month or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = [files_per_month] if files_per_month else []
     own = [c for c in [*ORDER_COLUMNS, "line_no"] if c in orders.columns]
     # The id comes last so that even one busy day of a city can be split.
     laid_out = (
         orders.select(*own, month_key().alias("month"))
-        .repartitionByRange(parts, "month", "city", "order_date", "order_id")
+        .repartitionByRange(*parts, "month", "city", "order_date", "order_id")
         .sortWithinPartitions("month", "city", "order_date")
     )
     laid_out.write.partitionBy("month").parquet(path)

@@ -265,3 +265,11 @@ def test_line_parser_on_long_and_malformed_fields(spark):
     judged = judge_lines(lines).orderBy("line_no").collect()
     assert [r.reason is None for r in judged] == [True, False, False, False, True]
     assert judged[0].cancellation_reason == long_text
+
+
+def test_a_small_load_writes_one_file_per_month(spark, scratch):
+    import glob
+
+    rows = [order(i, order_date=dt.date(2026, 3 + i % 2, 1 + i % 28)) for i in range(200)]
+    order_table.store_orders_by_month(orders_df(spark, rows), f"{scratch}/table")
+    assert len(glob.glob(f"{scratch}/table/data/*/month=*/*.parquet")) == 2

@@ -5,7 +5,7 @@ import time
 
 from courierlens.schema import ORDER_SCHEMA
 from courierlens.streaming.common import order_row_stream
-from courierlens.streaming.windows import stream_city_order_windows
+from courierlens.streaming.windows import account_for_all_orders, stream_city_order_windows
 from tests.fixtures import cancelled, order, orders_df
 
 
@@ -43,3 +43,13 @@ def test_windows_close_after_lateness(spark, scratch):
         (at(10), at(11), "Arvapur", 2, 1),
         (at(11), at(12), "Belmora", 1, 0),
     ]
+    every = orders_df(spark, [row for rows in files for row in rows])
+    parts = account_for_all_orders(spark.read.parquet(f"{scratch}/out"), every)
+    assert sorted((r.part, r.window_start.hour, r.city, r.total_orders, r.cancelled_orders) for r in parts.collect()) == [
+        ("final", 10, "Arvapur", 2, 1),
+        ("final", 11, "Belmora", 1, 0),
+        ("late", 10, "Arvapur", 1, 0),
+        ("open", 12, "Arvapur", 1, 0),
+        ("open", 14, "Belmora", 1, 0),
+        ("open", 15, "Arvapur", 1, 0),
+    ]
