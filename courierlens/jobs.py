@@ -18,12 +18,16 @@ from courierlens.plans import (
     fleet,
     forecast,
     history,
+    hotspots,
     ingest,
     kpis,
     operations,
+    outliers,
     quality,
+    quotes,
     rate_changes,
     rca,
+    resent_files,
     scoring,
 )
 from courierlens.schema import ORDER_COLUMNS
@@ -378,3 +382,19 @@ def backtest_cancellation_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_city_orders(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_city_orders(read_orders(spark, folder), read_city_dim(spark, folder))
+
+
+def find_cancellation_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.find_cancellation_hotspots(read_orders(spark, folder))
+
+
+def partner_cancellation_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return outliers.partner_cancellation_outliers(read_orders(spark, folder))
+
+
+def find_resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    return resent_files.find_resent_files(read_csv_lines(spark, folder))
+
+
+def quote_delivery_times(spark: SparkSession, folder: str) -> DataFrame:
+    return quotes.quote_delivery_times(read_orders(spark, folder))
