@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlens.llm import language, mixing, piece_codec, quality_model, quality_rules, simhash, substring_dedup, toxicity
+from courierlens.llm import language, mixing, piece_codec, quality_model, quality_rules, simhash, substring_dedup, token_edits, toxicity
 from courierlens.llm.common import id_remainder, training_texts
 from courierlens.sources.tables import read_table
 
@@ -90,3 +90,8 @@ def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of every text under the SentencePiece model in ``$TOKENIZER_DIR``, and the text they decode to."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_codec.digests(piece_codec.encode_documents(documents(spark, folder), model_file))
+
+
+def count_tokens_after_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of the stored texts while their edits are applied one after the other."""
+    return token_edits.count_after_each_edit(read_table(spark, folder, "edited_texts"), read_table(spark, folder, "token_ranks"))
