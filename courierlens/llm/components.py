@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courierlens.llm.common import stored
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked node with the smallest node that it can reach.
@@ -13,8 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots included.  Each pass links every node's larger neighbours, then its smaller
     ones, to the smallest neighbour, until only stars are left; the number of passes
     grows with the logarithm of the longest chain.  A hub's links are joined to one
-    row per hub, so a large component is spread over many tasks.
+    row per hub.  These rows are stored first, so that Spark can split a hub with very
+    many links over many tasks.
     """
+    spark = links.sparkSession
     edges = (
         links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .where("a > b").distinct().checkpoint()
@@ -26,10 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+        nearest = stored(spark, both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")), "nearest")
         larger = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         larger = larger.where("a > b").distinct()
-        nearest = larger.groupBy("a").agg(F.min("b").alias("root"))
+        nearest = stored(spark, larger.groupBy("a").agg(F.min("b").alias("root")), "nearest_smaller")
         smaller = larger.join(nearest, "a")
         edges = (
             smaller.select(F.col("b").alias("a"), F.col("root").alias("b"))

@@ -261,7 +261,15 @@ def repeated_ranges(docs: DataFrame, length: int = 400, max_group: int = MAX_GRO
         ),
         "different_runs",
     )
-    twins = mixed.join(kinds.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
+    # All but the runs that occur once.  Looked up by place: no place is common, but a passage may be.
+    lone = kinds.where("copies = 1").select(
+        F.col("doc_id").alias("lone_id"), F.col("print").alias("lone_print"), F.col("start").alias("lone_start")
+    )
+    twins = mixed.join(
+        lone,
+        F.col("doc_id").eqNullSafe(F.col("lone_id")) & (F.col("print") == F.col("lone_print")) & (F.col("start") == F.col("lone_start")),
+        "left_anti",
+    )
 
     crowded = kinds.groupBy("anchor").count().where(F.col("count") > max_group).select("anchor", F.lit(True).alias("crowded"))
     wanted = (
