@@ -73,8 +73,8 @@ def id_remainder(modulus: int, id_col: str = "doc_id") -> Column:
     return F.crc32(F.col(id_col).cast("string")) % F.lit(modulus)
 
 
-# Longest text that is used for training; scoring has no such bound.
-MAX_TRAINING_BYTES = 1_000_000
+# Characters of a text that are used for training, from its beginning; scoring has no such bound.
+TRAINING_CHARACTERS = 250_000
 
 
 def training_texts(
@@ -84,7 +84,8 @@ def training_texts(
 
     ``labels`` has doc_id and the label column; a repeated id takes its greatest label.
     With ``values``, up to ``rows`` texts of each of these labels are chosen, so that a
-    rare label isn't crowded out.
+    rare label isn't crowded out.  Of rows with the same id, the one with the smallest
+    text hash is used.  The chosen ids go to the texts, so only chosen texts are moved.
     """
     known = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
@@ -92,6 +93,10 @@ def training_texts(
     )
     parts = [known.where(F.col("label") == value) for value in values] or [known]
     chosen = reduce(DataFrame.union, [part.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for part in parts])
-    texts = texts_of(docs).where(F.octet_length("text") <= MAX_TRAINING_BYTES).dropDuplicates(["doc_id"])
-    found = texts.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
+    begun = texts_of(docs).select("doc_id", F.left("text", F.lit(TRAINING_CHARACTERS)).alias("text"))
+    found = (
+        begun.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
+        .agg(F.min(F.struct(F.xxhash64("text"), "text")).alias("first"))
+        .select("first.text", "label", "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
+    )
     return [(row["text"], row["label"]) for row in found.select("text", "label").collect()]
