@@ -3,9 +3,10 @@
 Fixed cut-offs fail when a source is unlike the others: a table of prices holds
 more symbols than a novel.  Here each (language, source) group gets a mergeable
 KLL quantile sketch of every measure.  A document is rejected when a measure
-lies far above the group's own middle; groups with few documents use the merged
-sketches of their language.  The sketches are small and combine in any order, so
-one hot source costs no more than many small ones.
+lies far above the group's own middle, in terms of the group's own spread.  The
+fewer documents a group has, the more its language's merged sketches count.  The
+sketches are small and combine in any order, so one hot source costs no more than
+many small ones.
 
 Texts may be NULL or empty: they have no words and fail the base rules.  Repeated
 rows are judged like any other; a NULL language or source is a group of its own.
@@ -13,6 +14,7 @@ rows are judged like any other; a NULL language or source is a group of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,23 +28,27 @@ from courierlens.llm.statistics import COLUMNS, measure_texts
 class Rules:
     """Parameters of the rules.
 
-    A measure is too high above ``median + reach * max(p75 - median, least spread)``.
-    The least spreads keep a uniform group from rejecting its first odd document.
+    A measure is too high above ``median + reach * spread``.  The spread is the way from
+    the median to the ``upper`` quantile, and at least what one symbol, line or character
+    more makes in a typical text of the group: a single one is never odd.  A group's
+    figures are mixed with those of its language, which weigh as many as ``language_rows``
+    documents.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     reach: float = 6.0
-    min_group_rows: int = 100
+    upper: float = 0.9
+    language_rows: int = 100
 
 
-# Each measure with its least spread: symbols per word, repeated lines per line,
-# capitals per character, characters per word.
+# Each measure with the count that it is a share of: symbols per word, repeated lines
+# per line, capitals per character, characters per word.
 MEASURES = {
-    "symbol_rate": 0.03,
-    "dup_line_rate": 0.05,
-    "upper_rate": 0.04,
-    "word_length": 2.0,
+    "symbol_rate": "n_words",
+    "dup_line_rate": "n_lines",
+    "upper_rate": "word_chars",
+    "word_length": "n_words",
 }
 
 
@@ -61,24 +67,45 @@ def with_measures(statistics: DataFrame) -> DataFrame:
     )
 
 
+def base_failed(rules: Rules) -> Column:
+    """Whether a text is too short or mostly repeats itself, whatever its group."""
+    return (F.col("n_words") < rules.min_words) | (
+        100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    )
+
+
 def fit_thresholds(statistics: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """One row per (lang, source): the greatest accepted value of every measure."""
-    measured = with_measures(statistics)
+    """One row per (lang, source): the greatest accepted value of every measure.
+
+    Learnt from the documents that pass the base rules.
+    """
+    measured = with_measures(statistics).where(~base_failed(rules))
     groups = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n_rows"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)
+        F.count("*").alias("n_rows"),
+        *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES),
+        *(F.sum(1 / F.greatest(whole, F.lit(1))).alias(f"one_{m}") for m, whole in MEASURES.items()),
     )
     languages = groups.groupBy(F.col("lang").alias("all_lang")).agg(
-        *(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES)
+        F.sum("n_rows").alias("all_n_rows"),
+        *(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES),
+        *(F.sum(f"one_{m}").alias(f"all_one_{m}") for m in MEASURES),
     )
     joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("all_lang")))
 
-    def limit(measure: str, spread: float) -> Column:
-        sketch = F.when(F.col("n_rows") >= rules.min_group_rows, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
-        return middle + rules.reach * F.greatest(upper - middle, F.lit(spread))
+    def mixed(figure: Callable[[str], Column]) -> Column:
+        """A figure of the group and of its language, weighted by documents."""
+        rows, more = F.col("n_rows"), F.lit(rules.language_rows)
+        return (rows * figure("") + more * figure("all_")) / (rows + more)
+
+    def limit(measure: str) -> Column:
+        def quantile(rank: float) -> Column:
+            return mixed(lambda of: F.kll_sketch_get_quantile_double(F.col(of + measure), F.lit(rank)))
+
+        middle = quantile(0.5)
+        one = mixed(lambda of: F.col(f"{of}one_{measure}") / F.col(f"{of}n_rows"))
+        return middle + rules.reach * F.greatest(quantile(rules.upper) - middle, one)
 
-    return joined.select("lang", "source", *(limit(m, s).alias(f"max_{m}") for m, s in MEASURES.items()))
+    return joined.select("lang", "source", *(limit(m).alias(f"max_{m}") for m in MEASURES))
 
 
 def judge(statistics: DataFrame, thresholds: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -92,10 +119,7 @@ def judge(statistics: DataFrame, thresholds: DataFrame, rules: Rules = Rules())
     within = F.lit(True)
     for measure in MEASURES:
         within = within & (F.col(measure) <= F.col(f"max_{measure}"))
-    failed = (F.col("n_words") < rules.min_words) | (
-        100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    )
-    return joined.withColumn("base_failed", failed).withColumn(
+    return joined.withColumn("base_failed", base_failed(rules)).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(within, F.lit(True))
     )
 

@@ -50,6 +50,49 @@ def test_token_counts_follow_edits():
             assert tree.total == len(count.encoding.encode_ordinary(text))
 
 
+def _plain_tokens(text: str, ranks: dict[bytes, int]) -> int:
+    pieces = [""]
+    for i, char in enumerate(text):
+        if char == " " and i and text[i - 1] != " ":
+            pieces.append("")
+        pieces[-1] += char
+    count = 0
+    for piece in pieces:
+        parts = [bytes([byte]) for byte in piece.encode()]
+        while joins := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+            at = min(joins)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        count += len(parts)
+    return count
+
+
+def test_token_counts_after_each_edit_equal_a_plain_version(spark):
+    # "hers" can't be reached by joins, so it never counts as one token.
+    words = ["th", "the", " the", "in", "ing", "é", "aa", "aaaa", "  ", "hers", "漢", " a"]
+    rng = random.Random(11)
+    edits = [[(rng.randint(0, 90), rng.choice([0, 2, 40]), _random_text(rng)) for _ in range(4)] for _ in range(60)]
+    rows = [(i, _random_text(rng), changes) for i, changes in enumerate(edits)]
+    rows += [
+        (100, None, None), (101, "", []), (102, "a" * 5000 + "hers", [(10**9, 5, " the"), (0, 10**9, None)]),
+        (103, "the the", [None, (None, 1, "x"), (1, None, "x"), (-1, 1, "x"), (1, -1, "x"), (0, 3, "in")]),
+    ]
+    schema = "text_id bigint, text string, edits array<struct<start:bigint,removed:bigint,inserted:string>>"
+    vocabulary = spark.createDataFrame([(word, 256 + i) for i, word in enumerate(words)], "token string, rank bigint")
+    found = token_edits.count_after_each_edit(spark.createDataFrame(rows, schema), vocabulary).collect()
+    ranks = {word.encode(): 256 + i for i, word in enumerate(words)}
+    expected = []
+    for text_id, text, changes in rows:
+        text = text or ""
+        counts = [_plain_tokens(text, ranks)]
+        for change in changes or []:
+            if change and None not in change[:2] and min(change[:2]) >= 0:
+                text = text[: change[0]] + (change[2] or "") + text[change[0] + change[1] :]
+            counts.append(_plain_tokens(text, ranks))
+        expected.append((text_id, counts[0], counts[1:], counts[-1]))
+    assert sorted(tuple(row) for row in found) == expected
+    assert token_edits.count_after_each_edit(spark.createDataFrame([], schema), vocabulary).count() == 0
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 7 + 1), ["a", "b", None][i % 3], i) for i in range(6000)]
     docs = spark.createDataFrame([*rows, (9000, None, "c", 1)], "doc_id bigint, text string, source string, size int")
@@ -115,6 +158,33 @@ def test_quality_rules_reject_the_odd_ones(spark):
     assert quality_rules.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def _measured(spark, rows):
+    """Statistics of texts of 100 words with a given number of capitals in 500 characters."""
+    columns = "doc_id bigint, lang string, source string, n_upper bigint"
+    others = {"n_words": 100, "word_chars": 500, "n_lines": 10, "n_symbols": 0, "n_dup_lines": 0, "n_repeat_words": 0}
+    return spark.createDataFrame(rows, columns).withColumns({name: F.lit(value) for name, value in others.items()})
+
+
+def test_a_source_with_more_spread_accepts_more(spark):
+    # Both sources have 20 capitals in the middle; one varies by 1, the other by 10.
+    rows = [(i, "en", source, 20 + spread * (i % 3 - 1)) for source, spread in (("even", 1), ("mixed", 10)) for i in range(600)]
+    rows += [(1000, "en", "even", 60), (1000, "en", "mixed", 60)]
+    statistics = _measured(spark, rows)
+    judged = quality_rules.judge(statistics, quality_rules.fit_thresholds(statistics))
+    assert {r.source: r.kept for r in judged.where("doc_id = 1000").collect()} == {"even": False, "mixed": True}
+    assert judged.where("doc_id < 1000 AND NOT kept").count() == 0
+
+
+def test_limits_change_gradually_with_the_size_of_a_group(spark):
+    limits = []
+    for size in (20, 99, 100, 101, 400):
+        rows = [(i, "en", "large", 20 + 10 * (i % 3 - 1)) for i in range(900)] + [(i, "en", "small", 20 + i % 2) for i in range(size)]
+        found = quality_rules.fit_thresholds(_measured(spark, rows)).where("source = 'small'").first()
+        limits.append(found.max_upper_rate)
+    assert limits == sorted(limits, reverse=True)
+    assert limits[1] - limits[3] < 0.06 * (limits[0] - limits[4])
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     rng = random.Random(8)
     def text(words, n=60):
@@ -158,3 +228,11 @@ def test_rare_labels_are_drawn_for_training(spark):
     labels = docs.selectExpr("doc_id", "int(doc_id % 50 = 0) AS toxic")
     drawn = training_texts(docs, labels, "toxic", 4, values=(0, 1))
     assert sorted(label for _, label in drawn) == [0] * 4 + [1] * 4
+
+
+def test_training_takes_the_beginning_of_long_texts_and_one_row_per_id(spark):
+    rows = [(1, "a" * 1_500_000, 7), (2, "x", 7), (2, "x", 8), (3, None, 7), (4, "no label", 7)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, 1), (3, 0), (None, 1)], "doc_id bigint, toxic int")
+    drawn = training_texts(docs, labels, "toxic", 10)
+    assert sorted((len(text or ""), label) for text, label in drawn) == [(0, 0), (1, 1), (250_000, 1)]
