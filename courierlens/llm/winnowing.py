@@ -40,11 +40,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def marks(text: Column) -> Column:
     """The marks of a text in the order of their windows, as array<bigint>."""
 
-    def hashes(characters: Column) -> Column:
+    def grams_of(characters: Column) -> Column:
         last = F.greatest(F.octet_length(characters) - (GRAM - 1) * CHARACTER_BYTES, F.lit(1))
         return F.transform(
             F.sequence(F.lit(1), last, F.lit(CHARACTER_BYTES)),
-            lambda at: F.xxhash64(F.substring(characters, at, F.lit(GRAM * CHARACTER_BYTES))).bitwiseOR(F.lit(_LAST)) - at,
+            lambda at: F.xxhash64(F.substring(characters, at, F.lit(GRAM * CHARACTER_BYTES))).bitwiseOR(F.lit(_LAST)).bitwiseXOR(at),
         )
 
     def smallest(grams: Column, width: int = 1) -> Column:
@@ -60,13 +60,14 @@ def marks(text: Column) -> Column:
 
     def windows(grams: Column) -> Column:
         count = F.greatest(F.size(grams) - (WINDOW - 1), F.lit(1))
-        return F.array_distinct(F.slice(smallest(grams), F.lit(1), count))
+        return F.slice(smallest(grams), F.lit(1), count)
 
     def found(characters: Column) -> Column:
         some = F.octet_length(characters) > 0
-        return F.when(some, _let(hashes(characters), windows)).otherwise(F.array().cast("array<bigint>"))
+        return F.when(some, _let(grams_of(characters), windows)).otherwise(F.array().cast("array<bigint>"))
 
-    return _let(F.encode(F.translate(F.coalesce(text, F.lit("")), SPACES, ""), ENCODING), found)
+    # Sets are built outside of the functions above, where Spark compiles them.
+    return F.array_distinct(_let(F.encode(F.translate(F.coalesce(text, F.lit("")), SPACES, ""), ENCODING), found))
 
 
 def positions(found: Column) -> Column:
@@ -74,18 +75,20 @@ def positions(found: Column) -> Column:
     return F.transform(found, lambda mark: F.shiftright(_LAST - mark.bitwiseAND(F.lit(_LAST)), 2))
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """Shared part of the marked hashes of two texts, wherever they stand: 0 to 1."""
+def hashes(found: Column) -> Column:
+    """The different hashes among the marks, without their positions."""
+    return F.array_distinct(F.transform(found, lambda mark: F.shiftright(mark, POSITION_BITS)))
 
-    def hashes(found: Column) -> Column:
-        return F.array_distinct(F.transform(found, lambda mark: F.shiftright(mark, POSITION_BITS)))
 
-    def compared(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets["a"], sets["b"]))
-        every = F.size(sets["a"]) + F.size(sets["b"]) - shared
-        return F.when(every > 0, shared / every).otherwise(1.0)
+def overlap(one: Column, other: Column) -> Column:
+    """Shared part of two sets of hashes: 0 to 1, and 1 if both are empty."""
+    shared = F.size(F.array_intersect(one, other))
+    return F.coalesce(shared / F.nullif(F.size(one) + F.size(other) - shared, F.lit(0)), F.lit(1.0))
 
-    return _let(F.struct(hashes(one).alias("a"), hashes(other).alias("b")), compared)
+
+def likeness(one: Column, other: Column) -> Column:
+    """Shared part of the marked hashes of two texts, wherever they stand: 0 to 1."""
+    return overlap(hashes(one), hashes(other))
 
 
 def digest(found: Column) -> Column:
@@ -93,6 +96,12 @@ def digest(found: Column) -> Column:
     return F.lpad(F.lower(F.hex(F.xxhash64(found))), 16, "0")
 
 
+def with_fingerprint(docs: DataFrame) -> DataFrame:
+    """Adds the digest of a text's marks as ``fingerprint`` and its marked hashes as ``hashes``."""
+    marked = docs.withColumn("marks", marks(F.col("text").cast("string")))
+    return marked.withColumns({"fingerprint": digest(F.col("marks")), "hashes": hashes(F.col("marks"))}).drop("marks")
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
     """doc_id, and the marks of every document's whole text."""
     return docs.select("doc_id", marks(F.col("text").cast("string")).alias("marks"))
