@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courierlens.llm.common import stored
 
-BLOCK_ROWS = 1_000
+BLOCK_ROWS = 250
 MOST_RANGES = 1_000
 
 
@@ -49,7 +49,10 @@ def with_next(
         "ends", values.alias("edge")
     )
     inside = F.lead(values).over(Window.partitionBy("block").orderBy(key))
-    found = derive(spread.repartition("block")).select(key, "block", *columns).withColumn("inside", inside)
+    # With a stated number of tasks, short texts aren't gathered in a few of them: what
+    # ``derive`` does may take far longer than reading.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = derive(spread.repartition(tasks, "block")).select(key, "block", *columns).withColumn("inside", inside)
     followed = found.join(edges, F.col("block") == F.col("ends")).select(
         key, *columns, F.coalesce("inside", "edge").alias("next")
     )
