@@ -102,6 +102,11 @@ def _per_active_day(orders: DataFrame, keys: list[str]) -> DataFrame:
     per_key = daily.groupBy(*keys).agg(
         F.sum("n").alias("n"), F.sum("c").alias("c"), F.count("order_date").alias("days")
     )
+    return finish_per_active_day(per_key, keys)
+
+
+def finish_per_active_day(per_key: DataFrame, keys: list[str]) -> DataFrame:
+    """The report columns from orders (n), cancellations (c) and active days per key."""
     per_day = F.round(
         F.try_divide(F.col("n").cast(COUNT_TYPE), F.col("days").cast(COUNT_TYPE)), 1
     ).cast("double")

@@ -1,4 +1,4 @@
-"""Streamed headline KPIs, monthly trend and hourly load monitor."""
+"""Streamed headline KPIs, monthly trend, festival effect and hourly load monitor."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courierlens.functions.columns import month_key
 from courierlens.functions.measures import order_measures
-from courierlens.plans import kpis
+from courierlens.plans import kpis, rca
 from courierlens.schema import CANCELLED
 from courierlens.streaming.common import complete_report
 
@@ -32,6 +32,34 @@ def stream_monthly_trend(
     return complete_report(state, kpis.finish_monthly, out_path, checkpoint, available_now)
 
 
+def festival_day_counts(orders: DataFrame) -> DataFrame:
+    """Orders, cancellations and a bitmap of the days with orders, per festival value.
+
+    A stream can't count distinct days.  A bitmap has one bit per day and a fixed size of
+    4 KB for 32,768 days, so it can be kept as state and a repeated day counts once.
+    """
+    day = F.unix_date("order_date").cast("bigint")
+    return orders.groupBy("festival", F.bitmap_bucket_number(day).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("order_status") == F.lit(CANCELLED)).alias("c"),
+        F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("days"),
+    )
+
+
+def finish_festival_effect(state: DataFrame) -> DataFrame:
+    per_value = state.groupBy("festival").agg(
+        F.sum("n").alias("n"), F.sum("c").alias("c"), F.sum(F.bitmap_count("days")).alias("days")
+    )
+    return rca.finish_per_active_day(per_value, ["festival"]).orderBy(F.col("festival").asc_nulls_last())
+
+
+def stream_festival_effect(
+    orders: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the comparison of festival and normal days equal to a batch run over every row so far."""
+    return complete_report(festival_day_counts(orders), finish_festival_effect, out_path, checkpoint, available_now)
+
+
 def finish_hourly_arrivals(state: DataFrame) -> DataFrame:
     return state.select(
         F.col("window.start").alias("window_start"),
