@@ -1,49 +1,29 @@
 """Pass each order id through a stream once, keeping its first arrival.
 
-A streaming aggregate per order id keeps, in the state store, the least row
-by (loaded_at, source_file) together with the processing time of the
-micro-batch that first saw the id and of the latest one.  Streaming
-``current_timestamp()`` is the micro-batch's own time, constant within it
-and restored when a batch is replayed.  In update mode every id touched by a
-batch is emitted with its state, and ``foreachBatch`` keeps just the ids
-whose first and latest batch times agree: the ids new in this batch, each
-with its least row.  Everything runs as JVM aggregates with partial
-aggregation, so many copies of one id collapse inside each task.  Each batch
-writes its own ``batch=<id>`` folder, and readers take the newest version of it
-if the batch was replayed, so a restart never emits an id twice.
+Each micro-batch picks the least row of every id by (loaded_at, source_file) and leaves out
+the ids that earlier micro-batches emitted.  Those are read from the output itself, of which
+only the id column is needed, so no order row is kept as streaming state.  Each batch writes
+its own ``batch=<id>`` folder, and readers take the newest version of it if the batch was
+replayed.  A replayed batch looks only at the batches before it, so a restart emits the same
+ids again and never an id twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from courierlens.operators.dedupe import pick_per_key
 from courierlens.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from courierlens.sources import paths
 from courierlens.streaming.common import start
 
 
-def first_arrival_state(orders: DataFrame) -> DataFrame:
-    """Streaming plan: per order id, its least row and first/latest micro-batch time."""
-    row = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
-    stamped = orders.select(
-        "order_id",
-        "loaded_at",
-        "source_file",
-        row.alias("_row"),
-        F.current_timestamp().alias("_seen"),
-    )
-    return stamped.groupBy("order_id").agg(
-        F.min_by("_row", F.struct("loaded_at", "source_file")).alias("first"),
-        F.min("_seen").alias("first_batch_at"),
-        F.max("_seen").alias("last_batch_at"),
-    )
-
-
-def new_arrivals(state: DataFrame) -> DataFrame:
-    """Rows of an update-mode batch whose id was first seen in that batch."""
-    return state.where(F.col("first_batch_at") == F.col("last_batch_at")).select("first.*")
+def emitted_before(spark: SparkSession, out_path: str, batch_id: int) -> DataFrame | None:
+    """Order ids that the micro-batches before ``batch_id`` emitted; None if there are none."""
+    batches = {f: int(f.rsplit("/", 2)[1].removeprefix("batch=")) for f in paths.newest_batches(spark, out_path)}
+    folders = [f for f, n in batches.items() if n < batch_id]
+    return spark.read.schema(ORDER_SCHEMA).parquet(*folders).select("order_id") if folders else None
 
 
 def stream_dedup_orders(
@@ -51,11 +31,13 @@ def stream_dedup_orders(
 ) -> StreamingQuery:
     """Append each order id's first arrival under ``out_path`` (one folder per micro-batch)."""
 
-    def publish(state: DataFrame, batch_id: int) -> None:
-        new_arrivals(state).write.parquet(paths.new_version(f"{out_path}/batch={batch_id}"))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        first = pick_per_key(batch, "order_id", ["loaded_at", "source_file"], latest=False, columns=ORDER_COLUMNS)
+        earlier = emitted_before(batch.sparkSession, out_path, batch_id)
+        new = first if earlier is None else first.join(earlier, "order_id", "left_anti")
+        new.write.parquet(paths.new_version(f"{out_path}/batch={batch_id}"))
 
-    writer = first_arrival_state(orders).writeStream.outputMode("update").foreachBatch(publish)
-    return start(writer, checkpoint, available_now)
+    return start(orders.writeStream.foreachBatch(publish), checkpoint, available_now)
 
 
 def read_arrivals(spark: SparkSession, out_path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from courierlens.sources.csv_lines import good_rows, judge_lines
 from courierlens.sources.sinks import CSV_READ_OPTIONS
 from courierlens.streaming import refresh
 from courierlens.streaming.common import csv_line_stream, order_row_stream, read_report
+from courierlens.streaming.dedup import read_arrivals, stream_dedup_orders
 from courierlens.streaming.reports import stream_festival_effect
 from tests.fixtures import cancelled, city_dim_df, order, orders_df
 
@@ -37,6 +38,23 @@ def test_festival_effect_counts_each_day_once_across_a_restart(spark, scratch):
     assert found["Yes"] == (3, 3.0, 33.33) and found["No"][:2] == (5, 1.7)
 
 
+def test_first_arrivals_are_emitted_once_without_keeping_rows_as_state(spark, scratch):
+    early, late = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    arrivals = [
+        [order(0, loaded_at=late, city="Belmora"), order(0, loaded_at=early, source_file="b"),
+         order(0, loaded_at=early, source_file="a", city="Corvanth"), order(1, loaded_at=late)],
+        # An earlier version that comes later, a repeat, and a new order.
+        [order(0, loaded_at=dt.datetime(2026, 2, 1)), order(1, loaded_at=late), order(2, loaded_at=late)],
+    ]
+    for rows in arrivals:
+        orders_df(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/inbox")
+        query = stream_dedup_orders(order_row_stream(spark, f"{scratch}/inbox"), f"{scratch}/out", f"{scratch}/cp")
+        query.awaitTermination()
+        assert not any(progress["stateOperators"] for progress in query.recentProgress)
+    got = sorted((r["order_id"], r["city"], r["loaded_at"]) for r in read_arrivals(spark, f"{scratch}/out").collect())
+    assert got == [("ORD100000", "Corvanth", early), ("ORD100001", "Arvapur", late), ("ORD100002", "Arvapur", late)]
+
+
 def _arrived_file(spark, name: str, statuses: list[str]):
     """Lines of a made-up order file with one order per status, and one line that is no order."""
     lines = [",".join(EXTRACT_COLUMNS)]
