@@ -59,7 +59,9 @@ def complete_report(
 
     def publish(state: DataFrame, batch_id: int) -> None:
         folder = paths.new_version(out_path)
-        finish(state).write.parquet(folder)
+        # Sorting a report reads it twice; without this, the batch would be read and aggregated twice.
+        # The rows are few, and if an executor is lost with them, the batch is replayed.
+        finish(state.localCheckpoint()).write.parquet(folder)
         written.append(folder)
         paths.keep_newest(state.sparkSession, written)
 

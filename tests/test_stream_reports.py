@@ -13,7 +13,7 @@ from courierlens.sources.sinks import CSV_READ_OPTIONS
 from courierlens.streaming import refresh
 from courierlens.streaming.common import csv_line_stream, order_row_stream, read_report
 from courierlens.streaming.dedup import read_arrivals, stream_dedup_orders
-from courierlens.streaming.reports import stream_festival_effect
+from courierlens.streaming.reports import stream_festival_effect, stream_hourly_arrivals
 from tests.fixtures import cancelled, city_dim_df, order, orders_df
 
 
@@ -38,6 +38,14 @@ def test_festival_effect_counts_each_day_once_across_a_restart(spark, scratch):
     assert found["Yes"] == (3, 3.0, 33.33) and found["No"][:2] == (5, 1.7)
 
 
+def test_a_report_reads_each_arrival_once(spark, scratch):
+    orders_df(spark, [order(n) for n in range(7)]).coalesce(1).write.parquet(f"{scratch}/inbox")
+    query = stream_hourly_arrivals(order_row_stream(spark, f"{scratch}/inbox"), f"{scratch}/out", f"{scratch}/cp")
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 7
+    assert [r["rows"] for r in read_report(spark, f"{scratch}/out").collect()] == [7]
+
+
 def test_first_arrivals_are_emitted_once_without_keeping_rows_as_state(spark, scratch):
     early, late = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
     arrivals = [
