@@ -35,6 +35,9 @@ def stream_dedup_orders(
         first = pick_per_key(batch, "order_id", ["loaded_at", "source_file"], latest=False, columns=ORDER_COLUMNS)
         earlier = emitted_before(batch.sparkSession, out_path, batch_id)
         new = first if earlier is None else first.join(earlier, "order_id", "left_anti")
+        # A missing id equals none in a join, but also passes only once.
+        if earlier is not None and not earlier.where("order_id IS NULL").isEmpty():
+            new = new.where("order_id IS NOT NULL")
         new.write.parquet(paths.new_version(f"{out_path}/batch={batch_id}"))
 
     return start(orders.writeStream.foreachBatch(publish), checkpoint, available_now)

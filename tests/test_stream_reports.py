@@ -50,17 +50,19 @@ def test_first_arrivals_are_emitted_once_without_keeping_rows_as_state(spark, sc
     early, late = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
     arrivals = [
         [order(0, loaded_at=late, city="Belmora"), order(0, loaded_at=early, source_file="b"),
-         order(0, loaded_at=early, source_file="a", city="Corvanth"), order(1, loaded_at=late)],
-        # An earlier version that comes later, a repeat, and a new order.
-        [order(0, loaded_at=dt.datetime(2026, 2, 1)), order(1, loaded_at=late), order(2, loaded_at=late)],
+         order(0, loaded_at=early, source_file="a", city="Corvanth"), order(1, loaded_at=late),
+         order(order_id=None, loaded_at=late)],
+        # An earlier version that comes later, two repeats, one of them without an id, and a new order.
+        [order(0, loaded_at=dt.datetime(2026, 2, 1)), order(1, loaded_at=late), order(2, loaded_at=late),
+         order(order_id=None, loaded_at=late)],
     ]
     for rows in arrivals:
         orders_df(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/inbox")
         query = stream_dedup_orders(order_row_stream(spark, f"{scratch}/inbox"), f"{scratch}/out", f"{scratch}/cp")
         query.awaitTermination()
         assert not any(progress["stateOperators"] for progress in query.recentProgress)
-    got = sorted((r["order_id"], r["city"], r["loaded_at"]) for r in read_arrivals(spark, f"{scratch}/out").collect())
-    assert got == [("ORD100000", "Corvanth", early), ("ORD100001", "Arvapur", late), ("ORD100002", "Arvapur", late)]
+    got = sorted((r["order_id"] or "", r["city"], r["loaded_at"]) for r in read_arrivals(spark, f"{scratch}/out").collect())
+    assert got == [("", "Arvapur", late), ("ORD100000", "Corvanth", early), ("ORD100001", "Arvapur", late), ("ORD100002", "Arvapur", late)]
 
 
 def _arrived_file(spark, name: str, statuses: list[str]):
