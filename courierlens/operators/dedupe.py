@@ -1,9 +1,9 @@
 """Keep one row per key, chosen by an ordering.
 
-Planned as ``row_number() = 1`` over a window partitioned by the key, which
-Spark turns into a per-task group limit before the shuffle: every task sorts
-its rows by (key, ordering) and keeps only the best row of each key, so
-repeats of a hot key collapse to one row per task before they are sent.
+Planned as ``row_number() = 1`` over a window partitioned by the key.  The rows are dealt
+out by key first and sorted only then: adaptive execution sizes those partitions, while a
+sort before the shuffle would hold all rows that a task scans, which are several times
+larger in memory than in Parquet.
 """
 
 from __future__ import annotations
@@ -28,5 +28,5 @@ def pick_per_key(
     terms = [F.col(c) if isinstance(c, str) else c for c in order_by]
     order = [t.desc_nulls_last() if latest else t.asc_nulls_first() for t in terms]
     w = Window.partitionBy(key).orderBy(*order)
-    picked = df.select(*cols, F.row_number().over(w).alias("_pick"))
+    picked = df.repartition(key).select(*cols, F.row_number().over(w).alias("_pick"))
     return picked.where(F.col("_pick") == 1).drop("_pick")

@@ -51,6 +51,13 @@ def test_top_partners_limits_before_shuffle(spark, sf001):
     assert "WindowGroupLimit" in p
 
 
+def test_latest_rows_are_sorted_only_after_the_shuffle(spark, sf001):
+    tree = jobs.dedupe_latest_orders(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert tree.count("Exchange") == 1
+    after, before = tree.split("Exchange")
+    assert "Sort" in after and "Sort" not in before
+
+
 def test_group_totals_add_up(spark, odd):
     orders = read_orders(spark, odd)
     total = kpis.headline_kpis(orders).first().total_orders
