@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from courierlens.functions.columns import month_key
 from courierlens.operators.dedupe import pick_per_key
 from courierlens.operators.lookup import lookup_join
+from courierlens.operators.repeats import pick_among_repeats, repeated_key_marks, split_by_marks
 from courierlens.schema import EXTRACT_COLUMNS, ORDER_COLUMNS
 from courierlens.sources import order_table, paths
 from courierlens.sources.csv_lines import FIELD_COUNT, bad_lines, good_rows, judge_lines
@@ -132,10 +133,13 @@ def read_current_version(spark: SparkSession, table_root: str) -> DataFrame:
 
 def create_monthly_table(stored: DataFrame, table: str) -> None:
     """Start a stored order table that holds one row per order id, the latest."""
-    latest = pick_per_key(
-        stored, "order_id", ["loaded_at", "source_file"], latest=True, columns=ORDER_COLUMNS
-    )
-    order_table.store_orders_by_month(latest, table)
+    rows = stored.select(*ORDER_COLUMNS)
+    marks = repeated_key_marks(rows, "order_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        latest = pick_among_repeats(rows, "order_id", ["loaded_at", "source_file"], marks)
+        order_table.store_orders_by_month(latest, table)
+    finally:
+        marks.unpersist()
 
 
 def touched_months(table: DataFrame, arrived: DataFrame) -> list:
@@ -156,8 +160,9 @@ def upsert_touched_months(table: str, lines: DataFrame, quarantine_path: str) ->
 
     Every month that holds an arrived id, or that an arrived row belongs to, is read,
     merged with the arrived rows (latest loaded_at, then source_file, then line_no) and
-    written to new folders; the others stay as they are.  Readers see the new version
-    once its manifest is complete.  A corrected order leaves its old month, even if it
+    written to new folders; the others stay as they are.  Stored rows whose id occurs once
+    are copied file by file, so only arrived rows and what they may replace are shuffled.
+    Readers see the new version once its manifest is complete.  A corrected order leaves its old month, even if it
     was the last one there.  Running it again with the same files changes no row.
     Returns the rewritten months.
     """
@@ -173,13 +178,23 @@ def upsert_touched_months(table: str, lines: DataFrame, quarantine_path: str) ->
             names = {"month=" + (m if m is not None else "__HIVE_DEFAULT_PARTITION__") for m in months}
             folders = order_table.current_folders(spark, table)
             touched = [f for f in folders if f.rsplit("/", 1)[-1] in names]
-            current = order_table.read_folders(spark, table, touched).select(
-                *ORDER_COLUMNS, F.lit(None).cast("bigint").alias("line_no")
-            )
-            merged = merge_latest(current, arrived)
-            order_table.publish(
-                merged, table, paths.new_version_name(), [f for f in folders if f not in touched]
-            )
+            current = order_table.read_folders(spark, table, touched)
+            ids = current.select("order_id").unionByName(arrived.select("order_id"))
+            marks = repeated_key_marks(ids, "order_id").persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                copied = order_table.copy_folders(
+                    spark, table, touched, lambda rows: split_by_marks(rows, "order_id", marks)[0]
+                )
+                single, repeated = split_by_marks(arrived, "order_id", marks)
+                merged = merge_latest(split_by_marks(current, "order_id", marks)[1], repeated)
+                order_table.publish(
+                    single.select(*ORDER_COLUMNS).unionByName(merged),
+                    table,
+                    paths.new_version_name(),
+                    [f for f in folders if f not in touched] + copied,
+                )
+            finally:
+                marks.unpersist()
             return months
         finally:
             arrived.unpersist()

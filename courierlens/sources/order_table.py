@@ -11,6 +11,8 @@ published with the rows: a file counts as loaded only if its rows are visible.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -57,6 +59,22 @@ def publish(
     )
 
 
+def copy_folders(
+    spark: SparkSession, table: str, folders: list[str], keep: Callable[[DataFrame], DataFrame]
+) -> list[str]:
+    """Copy the rows that ``keep`` leaves of some month folders; returns the new folders, one per month.
+
+    ``keep`` only filters, so no row is shuffled or sorted and files stay city ranges.
+    """
+    version = paths.new_version_name()
+    months: dict[str, list[str]] = {}
+    for folder in folders:
+        months.setdefault(folder.rsplit("/", 1)[-1], []).append(folder)
+    for month, own in months.items():
+        keep(read_folders(spark, table, own)).select(*ORDER_COLUMNS).write.parquet(f"{table}/data/{version}/{month}")
+    return [f"{version}/{month}" for month in months]
+
+
 def published_versions(spark: SparkSession, table: str) -> list[str]:
     """Versions whose manifest is complete, oldest first."""
     versions = paths.list_children(spark, f"{table}/manifest")
