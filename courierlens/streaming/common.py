@@ -35,6 +35,14 @@ def csv_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+def deal_out_lines(batch: DataFrame) -> DataFrame:
+    """The lines of a micro-batch, dealt out evenly to all tasks.
+
+    A file is read by one task, and parsing a line costs far more than moving it.
+    """
+    return batch.repartition("source_file", "line_no")
+
+
 def start(writer, checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if interval:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courierlens.sources import paths
 from courierlens.sources.csv_lines import bad_lines, judge_lines
-from courierlens.streaming.common import start
+from courierlens.streaming.common import deal_out_lines, start
 
 
 def stream_quarantine_lines(
@@ -22,7 +22,7 @@ def stream_quarantine_lines(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_lines(batch).persist()
+        judged = judge_lines(deal_out_lines(batch)).persist()
         try:
             bad_lines(judged).write.parquet(paths.new_version(f"{quarantine_path}/batch={batch_id}"))
             judged.groupBy("source_file").agg(
