@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierlens.functions.columns import empty_to_null
 from courierlens.operators.dedupe import pick_per_key
 from courierlens.operators.lookup import lookup_join
+from courierlens.operators.repeats import repeated_key_marks, split_by_marks
 from courierlens.plans.history import with_line_numbers
 from courierlens.plans.quality import broken_rules, city_match_keys
 from courierlens.schema import DOMAINS, ORDER_COLUMNS, STRING_COLUMNS, TRAFFIC_LEVELS, WEATHER_CONDITIONS
@@ -70,11 +72,21 @@ def build_clean_orders(
 ) -> None:
     """Replace the clean order table and write the rejected rows, with every rule they break, to a new folder.
 
-    The rows are read once for each of the two outputs; repairing them again is cheaper
-    than storing all of them in between, and needs nothing on the executors' disks.
+    Stored rows are read and repaired again for each output and for the layout, which moves
+    less than dealing all of them out by order id; arrived rows are kept, as parsing is dear.
     """
-    judged = judge_rows(repair_rows(with_line_numbers(stored, arrived), city_dim, declared))
-    judged.where(F.size("broken") > 0).write.parquet(quarantine)
-    good = judged.where(F.size("broken") == 0).drop("broken")
-    latest = pick_per_key(good, "order_id", ["loaded_at", "source_file", "line_no"])
-    order_table.store_orders_by_month(latest.select(*ORDER_COLUMNS), table)
+    arrived = arrived.select(*ORDER_COLUMNS, "line_no").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = with_line_numbers(stored, arrived)
+    marks = repeated_key_marks(rows, "order_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        judge_rows(repair_rows(rows, city_dim, declared)).where(F.size("broken") > 0).write.parquet(quarantine)
+        # Repairing an order id can only remove it, so the ids may be compared before.
+        single, repeated = (
+            judge_rows(repair_rows(part, city_dim, declared)).where(F.size("broken") == 0).drop("broken")
+            for part in split_by_marks(rows, "order_id", marks)
+        )
+        latest = single.unionByName(pick_per_key(repeated, "order_id", ["loaded_at", "source_file", "line_no"]))
+        order_table.store_orders_by_month(latest.select(*ORDER_COLUMNS), table)
+    finally:
+        marks.unpersist()
+        arrived.unpersist()
