@@ -22,7 +22,7 @@ from courierlens.plans.bundle import finish_bundle, merge_cells, report_cells, w
 from courierlens.sources import paths
 from courierlens.sources.csv_lines import bad_lines, good_rows, judge_lines
 from courierlens.sources.sinks import CSV_READ_OPTIONS
-from courierlens.streaming.common import start
+from courierlens.streaming.common import deal_out_lines, start
 
 
 def _state_path(state_dir: str, batch_id: int) -> str:
@@ -48,7 +48,7 @@ def refresh_reports(
     bundles: list[str] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        judged = judge_lines(deal_out_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             bad_lines(judged).write.parquet(paths.new_version(f"{quarantine_dir}/batch={batch_id}"))
             previous = base if batch_id == 0 else _state_path(state_dir, batch_id - 1)
